@@ -48,7 +48,7 @@ def has_date_shape(c: Column) -> Column:
 def parse_trade_date(c: Column) -> Column:
     """Date of Y-M-D text (slashes allowed); NULL for other shapes or impossible days."""
     d = dashed(c)
-    return F.when(d.rlike(DATE_SHAPE), F.try_to_date(d, F.lit("yyyy-M-d")))
+    return F.when(d.rlike(DATE_SHAPE), F.try_to_date(d, "yyyy-M-d"))
 
 
 def months_between_spine(first: Column, last: Column) -> Column:
