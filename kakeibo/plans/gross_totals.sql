@@ -1,0 +1,11 @@
+-- Unsigned monthly totals of 2025 with the month before, no filters.
+WITH months AS (
+    SELECT CAST(unnest(generate_series(DATE '2025-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS m
+)
+SELECT strftime(m, '%Y-%m') AS month,
+       CAST((SELECT coalesce(sum(jpy_amount), 0) FROM ledger
+             WHERE trade_date >= m AND trade_date < CAST(m + INTERVAL 1 MONTH AS DATE)) AS DECIMAL(30,4)) AS gross_jpy,
+       CAST((SELECT coalesce(sum(jpy_amount), 0) FROM ledger
+             WHERE trade_date >= CAST(m - INTERVAL 1 MONTH AS DATE) AND trade_date < m) AS DECIMAL(30,4)) AS prev_gross_jpy
+FROM months
+ORDER BY month
