@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from importlib import resources
 
+# A drained stream must equal its batch query, so it shares that query's SQL.
+STREAM_EQUIVALENTS = {
+    "stream_land_fx_quotes": "land_fx_quotes",
+    "stream_crypto_monthly_average": "crypto_monthly_average",
+    "stream_fx_monthly_average": "fx_monthly_average",
+    "stream_account_month_flows": "account_month_flows",
+}
+
 
 def reference_sql() -> dict[str, str]:
     """Query name → DuckDB SQL text."""
     folder = resources.files(__package__)
-    return {
+    sql = {
         f.name.removesuffix(".sql"): f.read_text(encoding="utf-8")
         for f in folder.iterdir()
         if f.name.endswith(".sql")
     }
+    sql.update({stream: sql[batch] for stream, batch in STREAM_EQUIVALENTS.items()})
+    return sql
