@@ -28,8 +28,7 @@ def utrim(c: Column) -> Column:
 
 def blank_to_null(c: Column) -> Column:
     """NULL for NULL or strings that are empty after a Unicode trim."""
-    t = utrim(c)
-    return F.when(t != "", t)
+    return F.nullif(utrim(c), F.lit(""))
 
 
 def trimmed_or_null(c: Column) -> Column:
@@ -69,20 +68,31 @@ def nfkc_numeric_chars(c: Column) -> Column:
     """NFKC-normalise ``c`` and keep only ASCII digits, '.' and '-'.
 
     Equivalent to ``re.sub(r'[^0-9.-]', '', unicodedata.normalize('NFKC', s))``
-    character by character, evaluated inside the JVM.
+    character by character, evaluated inside the JVM.  ``c`` is referenced
+    once, so the expression stays small however complex ``c`` is.
     """
     single_from, single_to, multi = _nfkc_numeric_tables()
     keep_class = "0-9.\\-" + _regex_class(single_from) + _regex_class(multi)
     kept = F.regexp_replace(c, f"[^{keep_class}]", "")
-    if not multi:
-        return F.translate(kept, single_from, single_to)
-    multi_map = F.create_map(*[x for k, v in multi.items() for x in (F.lit(k), F.lit(v))])
     expanded = F.concat_ws(
-        "",
-        F.transform(F.split(kept, ""), lambda ch: F.coalesce(F.element_at(multi_map, ch), ch)),
+        "", F.transform(F.split(kept, ""), lambda ch: F.coalesce(F.element_at(_multi_char_map(), ch), ch))
     )
-    has_multi = kept.rlike(f"[{_regex_class(multi)}]")
-    return F.translate(F.when(has_multi, expanded).otherwise(kept), single_from, single_to)
+    return F.translate(expanded, single_from, single_to)
+
+
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _multi_char_map() -> Column:
+    """Map literal from each multi-character NFKC source char to its kept characters."""
+    _, _, multi = _nfkc_numeric_tables()
+    return F.expr("map(" + ", ".join(f"{_sql_text(k)}, {_sql_text(v)}" for k, v in multi.items()) + ")")
+
+
+def _whole_match(s: Column, pattern: str, dtype: str) -> Column:
+    """``s`` cast to ``dtype`` when it fully matches ``pattern``, else NULL (``s`` referenced once)."""
+    return F.nullif(F.regexp_extract(s, f"^({pattern})\\z", 1), F.lit("")).try_cast(dtype)
 
 
 def clean_csv_number(c: Column, dtype: str = "decimal(20,8)") -> Column:
@@ -92,8 +102,7 @@ def clean_csv_number(c: Column, dtype: str = "decimal(20,8)") -> Column:
     ``-?digits(.digits)?``; anything else is NULL.  So ``(500)`` reads 500 and
     ``1e3`` reads 13, as the upload path always did.
     """
-    s = nfkc_numeric_chars(c)
-    return F.when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), s.try_cast(dtype))
+    return _whole_match(nfkc_numeric_chars(c), r"-?[0-9]+(?:\.[0-9]+)?", dtype)
 
 
 def plain_decimal(c: Column, dtype: str = "decimal(20,8)") -> Column:
@@ -102,15 +111,13 @@ def plain_decimal(c: Column, dtype: str = "decimal(20,8)") -> Column:
     Signs and a decimal point are accepted; exponents, separators, currency
     marks, NaN and Infinity are not.
     """
-    t = utrim(c)
-    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), t.try_cast(dtype))
+    return _whole_match(utrim(c), r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)", dtype)
 
 
 def decimal_text(c: Column) -> Column:
     """Plain decimal text without trailing zeros or a trailing point.
 
-    ``100.50000000`` gives ``100.5`` and ``100.00000000`` gives ``100``.
+    ``100.50000000`` gives ``100.5`` and ``100.00000000`` gives ``100``;
+    integers are unchanged.
     """
-    s = c.cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(s, r"0+\z", ""), r"\.\z", "")
-    return F.when(s.contains("."), stripped).otherwise(s)
+    return F.regexp_replace(c.cast("string"), r"\.0*\z|(\.[0-9]*[1-9])0+\z", "$1")

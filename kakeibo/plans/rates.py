@@ -11,6 +11,7 @@ from kakeibo.functions.codes import PRICED_COINS
 from kakeibo.functions.dates import add_months
 from kakeibo.operators import pricing as P
 from kakeibo.operators import rates as R
+from kakeibo.session import materialize
 from kakeibo.sources import providers
 from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS, LEDGER_FIELDS
 from kakeibo.sources.tables import read_table
@@ -169,18 +170,19 @@ def sync_rates(fx_rates: DataFrame, crypto_rates: DataFrame, quotes: DataFrame,
 
     universe = R.currency_universe(master, ledger, fx_rates, crypto_rates)
     fiat_codes = universe.where(F.col("kind") == "fiat").select("currency")
-    month_end = (
+    # The refreshed rate tables are small (codes × months) and read by every
+    # later step, so each is written once and read back.
+    month_end = materialize(
         R.month_end_rates(quotes, cut).where(in_targets).join(fiat_codes, "currency", "left_semi")
         .select("currency", "month_start", R.to_rate(F.col("rate")).alias("rate_month_avg"),
                 R.to_rate(F.col("rate")).alias("rate_ttm"), F.lit("month_end").alias("source"))
     )
-    new_fx = R.peg_stablecoins(R.upsert(fx_rates.select(*FX_RATE_FIELDS), month_end, R.FX_KEY))
-    coin = (
-        R.crypto_monthly_average(ticks.where(F.col("symbol").isin(PRICED_COINS)))
-        .withColumn("month_start", F.col("month_start")).where(in_targets)
+    new_fx = materialize(R.peg_stablecoins(R.upsert(fx_rates.select(*FX_RATE_FIELDS), month_end, R.FX_KEY)))
+    coin = materialize(
+        R.crypto_monthly_average(ticks.where(F.col("symbol").isin(PRICED_COINS))).where(in_targets)
         .select("symbol", "month_start", R.to_rate(F.col("usd_month_avg")).alias("usd_month_avg"))
     )
-    new_crypto = R.upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS), coin, R.CRYPTO_KEY)
+    new_crypto = materialize(R.upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS), coin, R.CRYPTO_KEY))
 
     dated = ledger.withColumn("month_start", F.trunc("trade_date", "month"))
     touched = P.revalue(dated.where(in_targets).drop("month_start"), new_fx, new_crypto)
@@ -212,7 +214,10 @@ def sync_monthly_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | No
     """
     fx, crypto, quotes, ticks, master, ledger = _t(
         spark, tables_dir, "fx_rates", "crypto_rates", "fx_quotes", "crypto_ticks", "currency_master", "ledger")
-    cut = as_of if as_of is not None else F.date_add(quotes.agg(F.max("quote_date")).scalar(), 1)
+    if as_of is None:
+        latest = quotes.agg(F.max("quote_date")).first()[0]
+        as_of = latest + dt.timedelta(days=1) if latest is not None else None
+    cut = as_of if as_of is not None else F.current_date()
     return sync_rates(fx, crypto, quotes, ticks, master, ledger.select(*LEDGER_FIELDS), cut, month)["report"]
 
 

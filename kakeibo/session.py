@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects.  ANSI mode stays on; dirty input goes through
 # try_cast / try_to_date instead.
@@ -26,6 +26,17 @@ def build_session(master: str = "local[*]", app_name: str = "kakeibo", **conf: s
     return builder.getOrCreate()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for intermediates that a plan reads several times (accepted import
+    rows, refreshed rate tables): they are computed once, their lineage is
+    cut, and a lost executor re-reads the copy instead of recomputing it.
+    """
+    scratch_dir(df.sparkSession, "checkpoint")
+    return df.checkpoint(eager=True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for intermediate tables, stream checkpoints and outputs.
 
