@@ -46,13 +46,13 @@ def with_month_start(ledger: DataFrame) -> DataFrame:
 def write_ledger_by_month(ledger: DataFrame, path: str) -> None:
     """Write the ledger partitioned by trade month.
 
-    Range-partitioning on (month, id) keeps each month's rows in few files
-    while splitting a busy month over several tasks, so no single task has to
-    write a whole hot month.
+    The rebalance hint clusters rows by month, so each month is written as
+    few files, while adaptive execution splits a month too large for one task
+    and merges small ones; no single task has to write a whole hot month.
     """
     (
         with_month_start(ledger)
-        .repartitionByRange("month_start", "id")
+        .hint("rebalance", "month_start")
         .write.mode("overwrite")
         .partitionBy("month_start")
         .parquet(path)
