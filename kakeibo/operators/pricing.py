@@ -1,10 +1,10 @@
 """Valuing transactions in yen from the monthly rate tables.
 
 The rate tables are keyed by (currency, month) and so grow with the calendar
-and the currency list, never with the ledger.  They are joined without hints:
-Spark broadcasts them while their measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
-beyond it, so the size check is Spark's own.
+and the currency list, never with the ledger.  The derived lookup table is
+broadcast behind a row-count check (``checked_broadcast``), so the ledger is
+streamed past it instead of being shuffled; past the bound the join falls
+back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kakeibo.functions.codes import PRICED_COINS, USD_GROUP, label_segment, normalize_currency
 from kakeibo.functions.dates import month_label, month_start, parse_trade_date
 from kakeibo.functions.ledger import SUM_TYPE, rounded_product, yen
+from kakeibo.operators.joins import RATE_TABLE_MAX_ROWS, checked_broadcast
 from kakeibo.operators.staging import dedup_staging
 from kakeibo.sources.schemas import LEDGER_FIELDS
 
@@ -56,7 +57,8 @@ def table_rates(fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
 
 def with_table_rate(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
     """Ledger rows plus ``table_rate`` for their currency and trade month (NULL when none)."""
-    rates = table_rates(fx_rates, crypto_rates).withColumnRenamed("month_start", "_m")
+    rates = checked_broadcast(table_rates(fx_rates, crypto_rates), RATE_TABLE_MAX_ROWS).withColumnRenamed(
+        "month_start", "_m")
     joined = ledger.withColumn("_m", month_start(F.col("trade_date"))).join(rates, ["currency", "_m"], "left")
     tr = F.when(F.col("currency") == "JPY", F.lit(1).cast(RATE_TYPE)).otherwise(F.col("table_rate"))
     return joined.withColumn("table_rate", tr).drop("_m")
@@ -133,7 +135,7 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
     usd = usd_rates(fx_rates).withColumnRenamed("month_start", "_m")
     own = fx_rates.select(F.col("currency").alias("_ccy"), F.col("month_start").alias("_m"),
                           F.col("rate_month_avg").alias("_own"))
-    coin = coin_yen_rates(crypto_rates, fx_rates).select(
+    coin = checked_broadcast(coin_yen_rates(crypto_rates, fx_rates), RATE_TABLE_MAX_ROWS).select(
         F.col("symbol").alias("_ccy"), F.col("month_start").alias("_m"), F.col("jpy_rate").alias("_coin"))
     rows = rows.join(usd, "_m", "left").join(own, ["_ccy", "_m"], "left").join(coin, ["_ccy", "_m"], "left")
 
