@@ -20,11 +20,13 @@ ENTRY_FIELDS = [
 ]
 
 
-def validate_entries(entries: DataFrame) -> DataFrame:
+def validate_entries(entries: DataFrame, list_missing: bool = False) -> DataFrame:
     """Normalised entries with ``error``, the first failing check (NULL when valid).
 
     Checks in order: trade_date (exactly YYYY-MM-DD), account_name, flow_type,
-    amount (must be > 0), currency.  Segment is optional.
+    amount (must be > 0), currency.  Segment is optional.  ``list_missing``
+    adds ``missing``: every absent field of the older validation, which also
+    required a segment.
     """
     t = {c: trimmed_or_null(F.col(c)) for c in ("trade_date", "account_name", "category_name", "category",
                                                   "category2_name", "category2", "content", "memo", "segment")}
@@ -50,7 +52,12 @@ def validate_entries(entries: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("amount"))
         .when(F.col("currency").isNull(), F.lit("currency"))
     )
-    return checked.withColumn("error", error)
+    checked = checked.withColumn("error", error)
+    if list_missing:
+        absent = [F.when(F.col(c).isNull(), F.lit(c)) for c in
+                  ("trade_date", "account_name", "flow_type", "amount", "currency", "segment")]
+        checked = checked.withColumn("missing", F.array_compact(F.array(*absent)))
+    return checked
 
 
 def price_entries(valid: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:

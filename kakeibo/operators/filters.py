@@ -34,9 +34,16 @@ def currency_filter(currency: str) -> Column:
     return F.coalesce(F.col("currency") == currency, F.lit(False))
 
 
-def dashboard_rows(ledger: DataFrame, start: dt.date, end: dt.date, view: str = "total") -> DataFrame:
-    """Rows the dashboard counts: in the view, no transfers, memo present and not deleted."""
-    return ledger.where(in_dates(start, end) & in_view(view) & ~is_transfer() & memo_kept())
+def dashboard_rows(ledger: DataFrame, start: dt.date, end: dt.date, view: str = "total",
+                   keep_null_memo: bool = False, any_segment: bool = False) -> DataFrame:
+    """Rows the dashboard counts: in the view, no transfers, memo present and not deleted.
+
+    ``keep_null_memo`` also counts rows without a memo (the dashboard drops
+    them); ``any_segment`` keeps rows whatever their segment, NULL included.
+    """
+    memo = memo_kept() | F.col("memo").isNull() if keep_null_memo else memo_kept()
+    seg = F.lit(True) if any_segment else in_view(view)
+    return ledger.where(in_dates(start, end) & seg & ~is_transfer() & memo)
 
 
 def detail_rows(

@@ -109,7 +109,8 @@ def _first(*cols: Column) -> Column:
     return F.coalesce(*cols)
 
 
-def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
+def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame,
+                   joined_categories: bool = False) -> DataFrame:
     """De-duplicated staged rows normalised and valued as the CSV commit stores them.
 
     Precedence of the stored rate and of the yen multiplier differs by code:
@@ -125,6 +126,8 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
 
     jpy_amount is the supplied yen amount, else round(amount × multiplier, 4),
     else 0.  Adds ``created`` (the staged load time) after the ledger columns.
+    With ``joined_categories`` (an older layout) category2_name holds
+    ``category｜category2`` (or just the category) and category_name is NULL.
     """
     rows = dedup_staging(staging)
     td = parse_trade_date(F.col("trade_date"))
@@ -160,6 +163,12 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
     def blank_null(c):
         return F.when(F.col(c) != "", F.col(c))
 
+    if joined_categories:
+        cat2 = F.col("category2")
+        joined = F.concat(F.col("category_name"), F.when((cat2 != "") & cat2.isNotNull(), F.concat(F.lit("｜"), cat2))
+                          .otherwise(F.lit("")))
+        rows = rows.withColumn("category2", F.coalesce(joined, F.lit(""))).withColumn(
+            "category_name", F.lit(None).cast("string"))
     out = {
         "trade_date": F.col("_td"),
         "account_name": F.coalesce(F.col("account_name"), F.lit("")),

@@ -186,20 +186,27 @@ def peg_stablecoins(fx_rates: DataFrame, rate_columns=("rate_month_avg", "rate_t
     return upsert(fx_rates.select(*FX_RATE_FIELDS), pegged, FX_KEY)
 
 
-def carry_forward_rates(fx_rates: DataFrame) -> DataFrame:
-    """fx_rates plus, for a currency's missing month, the previous month's row flagged ``is_carried``.
-
-    Only the first month of a gap is filled, and never past the table's
-    latest month.  No month spine is built: each real row proposes its next
-    month, which is kept when that month has no real row.
+def carry_forward_rates(fx_rates: DataFrame, max_months: int = 1) -> DataFrame:
+    """fx_rates plus, for a currency's missing month, the last real row flagged ``is_carried``.
+
+    Up to ``max_months`` months of a gap are filled (by default only the first),
+    from the nearest earlier real month, and never past the table's latest
+    month.  No month spine is built: each real row proposes its next
+    ``max_months`` months, those with a real row are dropped, and the nearest
+    proposal wins.
     """
     real = fx_rates.select(*FX_RATE_FIELDS)
     last = real.agg(F.max("month_start")).scalar()
-    carried = (
-        real.withColumn("month_start", F.add_months("month_start", 1))
+    proposals = (
+        real.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(max_months))))
+        .withColumn("month_start", F.add_months("month_start", F.col("_step")))
         .where(F.col("month_start") <= last)
         .join(real.select(*FX_KEY), FX_KEY, "left_anti")
-        .withColumn("is_carried", F.lit(True))
+    )
+    values = [c for c in FX_RATE_FIELDS if c not in FX_KEY]
+    carried = (
+        proposals.groupBy(*FX_KEY).agg(F.min_by(F.struct(*values), "_step").alias("v"))
+        .select(*FX_KEY, "v.*").withColumn("is_carried", F.lit(True))
     )
     return real.withColumn("is_carried", F.lit(False)).unionByName(carried)
 
@@ -271,8 +278,11 @@ def _year_months(year: int) -> list[dt.date]:
     return [dt.date(year, m, 1) for m in range(1, 13)]
 
 
-def rate_matrix(fx_rates: DataFrame, year: int, symbols: list[str]) -> DataFrame:
-    """Twelve rows for ``year``; one column per symbol with its rate_month_avg (codes compared upper-cased)."""
+def rate_matrix(fx_rates: DataFrame, year: int, symbols: list[str], labels: str = "iso") -> DataFrame:
+    """Twelve rows for ``year``; one column per symbol with its rate_month_avg (codes compared upper-cased).
+
+    ``labels`` is ``iso`` (YYYY-MM) or ``kanji`` (1月 … 12月).
+    """
     months = _year_months(year)
     code = F.upper(F.col("currency"))
     rows = fx_rates.where((F.col("month_start") >= F.lit(months[0])) & (F.col("month_start") <= F.lit(months[-1]))
@@ -284,17 +294,20 @@ def rate_matrix(fx_rates: DataFrame, year: int, symbols: list[str]) -> DataFrame
         for s in symbols
     ])
     spine = fx_rates.sparkSession.createDataFrame([(m,) for m in months], "month_start date")
-    return spine.join(per_month, "month_start", "left").select(
-        month_label(F.col("month_start")).alias("month"), *[F.col(s).cast(RATE_TYPE).alias(s) for s in symbols]
-    ).orderBy("month")
+    label = (F.concat(F.month("month_start").cast("string"), F.lit("月")) if labels == "kanji"
+             else month_label(F.col("month_start")))
+    return spine.join(per_month, "month_start", "left").orderBy("month_start").select(
+        label.alias("month"), *[F.col(s).cast(RATE_TYPE).alias(s) for s in symbols])
 
 
 def rate_table(fx_rates: DataFrame, crypto_rates: DataFrame, year: int, symbols: list[str],
-               mode: str = "avg") -> DataFrame:
+               mode: str = "avg", placeholders: dict[str, float] | None = None) -> DataFrame:
     """Yen rate per month and symbol: fiat from the chosen column, BTC/ETH as USD mean × USD rate.
 
     ``mode`` is ``avg`` (rate_month_avg) or ``ttm`` (rate_ttm).  Missing inputs
-    give NULL; no price is invented.
+    give NULL; no price is invented unless ``placeholders`` maps a coin to a
+    USD price to use for its missing months (when the USD rate exists).  Such
+    rows are flagged in ``is_placeholder``, which is only added then.
     """
     column = {"avg": "rate_month_avg", "ttm": "rate_ttm"}[mode]
     months = _year_months(year)
@@ -307,8 +320,20 @@ def rate_table(fx_rates: DataFrame, crypto_rates: DataFrame, year: int, symbols:
     values = fiat.where(~F.col("symbol").isin(PRICED_COINS)).unionByName(coins)
     spine = fx_rates.sparkSession.createDataFrame([(m, s) for m in months for s in symbols],
                                                   "month_start date, symbol string")
-    return spine.join(values, ["month_start", "symbol"], "left").select(
-        month_label(F.col("month_start")).alias("month"), "symbol", "rate").orderBy("month", "symbol")
+    out = spine.join(values, ["month_start", "symbol"], "left")
+    if placeholders:
+        usd = usd_rates(fx_rates, column).withColumnRenamed("usd", "_usd")
+        price = F.lit(None).cast("double")
+        for sym, usd_price in placeholders.items():
+            price = F.when(F.col("symbol") == sym, F.lit(float(usd_price))).otherwise(price)
+        filled = F.col("rate").isNull() & price.isNotNull() & F.col("_usd").isNotNull()
+        out = out.join(usd, "month_start", "left").select(
+            "month_start", "symbol",
+            F.when(filled, price * F.col("_usd").cast("double")).otherwise(F.col("rate")).alias("rate"),
+            filled.alias("is_placeholder"))
+        return out.select(month_label(F.col("month_start")).alias("month"), "symbol", "rate",
+                          "is_placeholder").orderBy("month", "symbol")
+    return out.select(month_label(F.col("month_start")).alias("month"), "symbol", "rate").orderBy("month", "symbol")
 
 
 def rate_drift_check(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:

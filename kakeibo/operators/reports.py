@@ -54,20 +54,25 @@ def _dashboard_views(now: dict[str, Column], prev: dict[str, Column]) -> Column:
     return _rows(*structs)
 
 
-def dashboard_summary(ledger: DataFrame, month: str) -> DataFrame:
+def dashboard_summary(ledger: DataFrame, month: str, keep_null_memo: bool = False,
+                      include_unassigned: bool = False) -> DataFrame:
     """Net yen flow of ``month`` and the month before, per ownership view.
 
     Rows: total, corporate, personal and unassigned.  Transfers and rows whose
-    memo is NULL or marked deleted are left out, as on the dashboard.
+    memo is NULL or marked deleted are left out, as on the dashboard.  As the
+    total only holds the four segments, unassigned is 0; ``include_unassigned``
+    counts rows without a segment in the total, so unassigned shows them.
+    ``keep_null_memo`` keeps rows whose memo is NULL.
     """
     start, end = month_bounds(month)
     prev_start = add_months(start, -1)
-    rows = dashboard_rows(ledger, prev_start, end, "total")
+    rows = dashboard_rows(ledger, prev_start, end, "total", keep_null_memo, any_segment=include_unassigned)
     is_now = F.col("trade_date") >= F.lit(start)
     sums = []
     for v in DASHBOARD_VIEWS:
-        sums.append(sum_or_zero(F.when(is_now & in_view(v), signed_jpy())).alias(f"now_{v}"))
-        sums.append(sum_or_zero(F.when(~is_now & in_view(v), signed_jpy())).alias(f"prev_{v}"))
+        member = F.lit(True) if (v == "total" and include_unassigned) else in_view(v)
+        sums.append(sum_or_zero(F.when(is_now & member, signed_jpy())).alias(f"now_{v}"))
+        sums.append(sum_or_zero(F.when(~is_now & member, signed_jpy())).alias(f"prev_{v}"))
     agg = rows.agg(*sums)
     return agg.select(_dashboard_views({v: F.col(f"now_{v}") for v in DASHBOARD_VIEWS},
                                        {v: F.col(f"prev_{v}") for v in DASHBOARD_VIEWS}))
@@ -153,25 +158,33 @@ def account_totals(ledger: DataFrame, month: str, view: str = "total") -> DataFr
     )
 
 
-def account_totals_in_usd(ledger: DataFrame, fx_rates: DataFrame, month: str, view: str = "total") -> DataFrame:
-    """account_totals plus ``total_display``: the total in US dollars at the month's USD rate.
+def in_display_currency(totals: DataFrame, fx_rates: DataFrame, month: str, currency: str = "USD",
+                        column: str = "total_jpy") -> DataFrame:
+    """``totals`` plus ``total_display``: ``column`` in the display currency at the month's rate.
 
-    A missing or zero USD rate counts as 1, so the total then stays in yen.
+    Only USD converts (a missing or zero rate counts as 1); any other display
+    currency keeps the yen amount, as the original listing did.
     """
     start, _ = month_bounds(month)
+    if currency != "USD":
+        return totals.withColumn("total_display", F.col(column).cast("double"))
     usd = fx_rates.where((F.col("currency") == "USD") & (F.col("month_start") == F.lit(start))).select(
         F.col("month_start").alias("_m"), F.col("rate_month_avg").alias("_usd")
     )
-    totals = account_totals(ledger, month, view).withColumn("_m", F.lit(start))
     divisor = F.coalesce(F.when(F.col("_usd") != 0, F.col("_usd")), F.lit(1)).cast("double")
     return (
-        totals.join(usd, "_m", "left")
-        .select("account_name", "segment", "total_jpy", "cnt", "last_date",
-                (F.col("total_jpy").cast("double") / divisor).alias("total_display"))
-        .orderBy(F.col("total_jpy").desc(), F.col("account_name").asc_nulls_last())
+        totals.withColumn("_m", F.lit(start)).join(usd, "_m", "left")
+        .withColumn("total_display", F.col(column).cast("double") / divisor)
+        .drop("_m", "_usd")
     )
 
 
+def account_totals_in_usd(ledger: DataFrame, fx_rates: DataFrame, month: str, view: str = "total") -> DataFrame:
+    """account_totals plus ``total_display``: the total in US dollars at the month's USD rate."""
+    return in_display_currency(account_totals(ledger, month, view), fx_rates, month, "USD").orderBy(
+        F.col("total_jpy").desc(), F.col("account_name").asc_nulls_last())
+
+
 def account_month_flows(ledger: DataFrame) -> DataFrame:
     """Net yen flow and row count per account and trade month, whole ledger, total view."""
     rows = ledger.where(F.col("trade_date").isNotNull() & in_view("total") & ~is_transfer())
@@ -189,12 +202,13 @@ def _in_jpy(with_balances: bool) -> Column:
 
 
 def period_summary(
-    ledger: DataFrame, month: str, segment: str = "total", currency: str = "ALL", exclude_transfer: bool = True
+    ledger: DataFrame, month: str, segment: str = "total", currency: str = "ALL", exclude_transfer: bool = True,
+    symmetric: bool = False,
 ) -> DataFrame:
     """Inflow, outflow, net and change from the previous month.
 
     This month's inflow includes CF_IN month-end balances; the previous
-    month's net does not, as in the original report.
+    month's net does not, as in the original report, unless ``symmetric``.
     """
     start, end = month_bounds(month)
     rows = detail_rows(ledger, add_months(start, -1), end, segment, currency, exclude_transfer)
@@ -203,7 +217,7 @@ def period_summary(
     agg = rows.agg(
         sum_or_zero(F.when(now, _in_jpy(True))).alias("in_jpy"),
         sum_or_zero(F.when(now, out)).alias("out_jpy"),
-        sum_or_zero(F.when(~now, _in_jpy(False))).alias("prev_in"),
+        sum_or_zero(F.when(~now, _in_jpy(symmetric))).alias("prev_in"),
         sum_or_zero(F.when(~now, out)).alias("prev_out"),
     )
     total = (F.col("in_jpy") - F.col("out_jpy")).cast(SUM_TYPE)

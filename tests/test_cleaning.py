@@ -111,3 +111,15 @@ def test_conform_uploads_aliases_and_numbers(spark):
             a.segment) == ("2025/07/01", "口座A", "IN", "食費", D(1234), "USD", None, "法人資産")
     assert (b.trade_date, b.flow_type, b.currency, b.amount, b.jpy_amount) == ("2025-7-2", "OUT", "EUR", D(500), D(13))
     assert (c.flow_type, c.amount, c.currency) == ("IN", None, None)
+
+
+def test_import_preview_and_joined_categories(spark):
+    from kakeibo.operators.pricing import price_csv_rows
+
+    st = frame(spark, "staging", [staged(row_num=i, category_name="食費", category2="外食" if i == 1 else None)
+                                  for i in range(1, 6)])
+    assert [r.row_num for r in S.import_preview(st).collect()] == [1, 2, 3]
+    fx = frame(spark, "fx_rates", [])
+    crypto = frame(spark, "crypto_rates", [])
+    got = {r.category2_name for r in price_csv_rows(st, fx, crypto, joined_categories=True).collect()}
+    assert got == {"食費｜外食", "食費"}

@@ -174,3 +174,12 @@ def test_revalue(spark):
     assert got == {1: (D(150), D(300)), 2: (D(300), D(300)), 3: (D(9), D(9)), 4: (D(1), D(3))}
     keep = {r.id: r.rate for r in P.revalue(ledger, fx, crypto, recalc=False).collect()}
     assert keep == {1: D(150), 2: D(1), 3: D(9), 4: D(2)}
+
+
+def test_older_rules(spark):
+    es = frame(spark, "entries", [entry(1, segment=None, amount="x")])
+    (row,) = E.validate_entries(es, list_missing=True).collect()
+    assert (row.error, row.missing) == ("amount", ["amount", "segment"])
+    ledger = frame(spark, "ledger", [dict(id=1, category_id=1), dict(id=2, category_id=2), dict(id=3)])
+    cats = frame(spark, "categories", [dict(id=1, category_name="資金移動"), dict(id=2, category_name="食費")])
+    assert sorted(r.id for r in M.with_category_names(ledger, cats, drop_transfers=True).collect()) == [2, 3]

@@ -166,3 +166,23 @@ def test_sync_refreshes_previous_and_current_month(spark):
     led = {r.id: (r.rate, r.jpy_amount) for r in out["ledger"].collect()}
     assert led == {1: (D(150), D(300)), 2: (D(5), D(10))}
     assert plans.previous_and_current_month(dt.date(2025, 1, 10)) == ["2024-12", "2025-01"]
+
+
+def test_rate_options(spark):
+    fx = frame(spark, "fx_rates", [
+        dict(currency="USD", month_start=d("2025-01-01"), rate_month_avg=D(150), rate_ttm=D(151), source="s"),
+        dict(currency="USD", month_start=d("2025-02-01"), rate_month_avg=D(152), rate_ttm=D(153), source="s"),
+        dict(currency="EUR", month_start=d("2025-01-01"), rate_month_avg=D(160), rate_ttm=D(160), source="s"),
+        dict(currency="EUR", month_start=d("2025-05-01"), rate_month_avg=D(170), rate_ttm=D(170), source="s")])
+    carried = {(r.currency, r.month_start): (r.rate_month_avg, r.is_carried)
+               for r in R.carry_forward_rates(fx, max_months=2).collect()}
+    assert carried[("EUR", d("2025-02-01"))] == (D(160), True) and carried[("EUR", d("2025-03-01"))] == (D(160), True)
+    assert ("EUR", d("2025-04-01")) not in carried
+    labels = [r.month for r in R.rate_matrix(fx, 2025, ["USD"], labels="kanji").collect()]
+    assert labels[:2] == ["1月", "2月"] and labels[-1] == "12月"
+    crypto = frame(spark, "crypto_rates", [dict(symbol="BTC", month_start=d("2025-01-01"), usd_month_avg=D(2))])
+    table = {(r.month, r.symbol): (r.rate, r.is_placeholder) for r in
+             R.rate_table(fx, crypto, 2025, ["BTC", "ETH"], placeholders={"BTC": 65000, "ETH": 3500}).collect()}
+    assert table[("2025-01", "BTC")] == (300.0, False)
+    assert table[("2025-02", "BTC")] == (65000 * 152.0, True) and table[("2025-02", "ETH")] == (3500 * 152.0, True)
+    assert table[("2025-03", "ETH")] == (None, False)

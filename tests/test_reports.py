@@ -112,3 +112,23 @@ def test_transfer_prefix_must_start_the_text(spark):
             ledger_row(2, "2025-07-01", "A", "IN", 7, "corporate", category2="資金移動")]
     got = {r.view: r.now_jpy for r in R.dashboard_summary(frame(spark, "ledger", rows), "2025-07").collect()}
     assert got["total"] == 5
+
+
+def test_dashboard_options(spark, small_ledger):
+    got = {r.view: r.now_jpy for r in R.dashboard_summary(small_ledger, "2025-07", keep_null_memo=True).collect()}
+    assert got["personal"] == D(1900)  # row 5 (NULL memo, IN 2000) now counts
+    got = {r.view: r.now_jpy for r in R.dashboard_summary(small_ledger, "2025-07", include_unassigned=True).collect()}
+    assert (got["total"], got["unassigned"]) == (D(10950), D(50))  # row 9 has no segment
+
+
+def test_period_summary_symmetric_counts_last_months_balance(small_ledger):
+    (r,) = R.period_summary(small_ledger, "2025-07", symmetric=True).collect()
+    assert r.prev_total_jpy == D(1500)
+
+
+def test_display_currency(spark, small_ledger):
+    fx = frame(spark, "fx_rates", [dict(currency="USD", month_start=d("2025-07-01"), rate_month_avg=D(0),
+                                        rate_ttm=D(0), source="x")])
+    totals = R.account_totals(small_ledger, "2025-07")
+    assert {r.total_display for r in R.in_display_currency(totals, fx, "2025-07", "USD").collect()} == {11000.0, 2200.0}
+    assert {r.total_display for r in R.in_display_currency(totals, fx, "2025-07", "EUR").collect()} == {11000.0, 2200.0}
