@@ -49,8 +49,3 @@ def parse_trade_date(c: Column) -> Column:
     """Date of Y-M-D text (slashes allowed); NULL for other shapes or impossible days."""
     d = dashed(c)
     return F.when(d.rlike(DATE_SHAPE), F.try_to_date(d, "yyyy-M-d"))
-
-
-def months_between_spine(first: Column, last: Column) -> Column:
-    """Array of month starts from ``first`` to ``last`` inclusive."""
-    return F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))

@@ -17,7 +17,6 @@ from kakeibo.functions.dates import month_label, month_start, parse_trade_date
 from kakeibo.functions.ledger import SUM_TYPE, rounded_product, yen
 from kakeibo.operators.joins import RATE_TABLE_MAX_ROWS, checked_broadcast
 from kakeibo.operators.staging import dedup_staging
-from kakeibo.sources.schemas import LEDGER_FIELDS
 
 RATE_TYPE = "decimal(20,8)"
 SPECIAL_CODES = ["JPY"] + USD_GROUP + PRICED_COINS
@@ -187,6 +186,3 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
         "created": F.col("created"),
     }
     return rows.select(*[v.alias(k) for k, v in out.items()])
-
-
-PRICED_FIELDS = [f for f in LEDGER_FIELDS if f not in ("id", "category_id")]

@@ -26,24 +26,12 @@ def build_session(master: str = "local[*]", app_name: str = "kakeibo", **conf: s
     return builder.getOrCreate()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it from there.
-
-    Used for intermediates that a plan reads several times (accepted import
-    rows, refreshed rate tables): they are computed once, their lineage is
-    cut, and a lost executor re-reads the copy instead of recomputing it.
-    """
-    scratch_dir(df.sparkSession, "checkpoint")
-    return df.checkpoint(eager=True)
-
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables and stream checkpoints.
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate tables, stream checkpoints and outputs.
-
-    It lives under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir`` or the context's checkpoint directory).  Only a
-    local-mode session with neither set gets a machine-local temporary folder,
-    which then also becomes its checkpoint directory.
+    It is ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    Only a local-mode session with neither set gets a machine-local temporary
+    folder, which then also becomes its checkpoint directory.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -52,4 +40,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         root = tempfile.mkdtemp(prefix="kakeibo-")
         sc.setCheckpointDir(root)
-    return f"{root.rstrip('/')}/kakeibo/{purpose}-{uuid.uuid4().hex}"
+    return root
+
+
+def scratch_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh, uniquely named folder under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/kakeibo/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for intermediates that a plan reads several times (accepted import
+    rows, refreshed rate tables): they are computed once, their lineage is
+    cut, and a lost executor re-reads the copy instead of recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
