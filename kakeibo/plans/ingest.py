@@ -67,6 +67,12 @@ def already_imported(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.already_imported(staging, ledger)
 
 
+def import_preview(spark: SparkSession, tables_dir: str, rows: int = 3) -> DataFrame:
+    """The first staged rows by file and row number, shown beside the import audit."""
+    (staging,) = _t(spark, tables_dir, "staging")
+    return S.import_preview(staging, rows)
+
+
 def import_diff_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     staging, ledger = _t(spark, tables_dir, "staging", "ledger")
     return S.import_diff_by_file(staging, ledger)
@@ -190,6 +196,11 @@ def revalue_ledger(spark: SparkSession, tables_dir: str, recalc: bool = True) ->
     return P.revalue(ledger.select(*LEDGER_FIELDS), fx, crypto, recalc).select(*LEDGER_FIELDS)
 
 
+def revalue_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revaluation that only fills rows without a rate, leaving priced rows as stored."""
+    return revalue_ledger(spark, tables_dir, recalc=False)
+
+
 def run_revalue_ledger(spark: SparkSession, ledger_path: str, tables_dir: str, months: list[str] | None,
                        recalc: bool = True) -> int:
     """Revalue a month-partitioned ledger in place, one month partition at a time.

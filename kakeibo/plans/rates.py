@@ -22,6 +22,8 @@ BACKFILL_MONTHS = ("2025-01", "2025-10")
 MATRIX_YEAR = 2025
 MATRIX_SYMBOLS = ["USD", "EUR", "GBP", "TWD", "IDR"]
 TABLE_SYMBOLS = ["USD", "EUR", "BTC", "ETH"]
+# A mid-month run date: the month it falls in has not ended yet.
+MID_MONTH_AS_OF = dt.date(2025, 11, 15)
 
 
 def _t(spark, tables_dir, *names):
@@ -68,6 +70,11 @@ def month_end_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     return R.month_end_rates(quotes, as_of)
 
 
+def month_end_rates_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date = MID_MONTH_AS_OF) -> DataFrame:
+    """Month-end rates as a sync run on ``as_of`` sees them: its own month falls back to the month before."""
+    return month_end_rates(spark, tables_dir, as_of)
+
+
 def crypto_monthly_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     (ticks,) = _t(spark, tables_dir, "crypto_ticks")
     return R.crypto_monthly_average(ticks)
