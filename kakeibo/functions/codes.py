@@ -27,7 +27,7 @@ SEGMENT_LABELS = {
 }
 
 FLOWS = ["IN", "OUT", "CF_IN", "CF_OUT"]
-# Older spellings of a cash-flow entry, all read as CF_IN.
+# Other spellings of a cash-flow entry, all read as CF_IN.
 CASHFLOW_ALIASES = ["CF", "CASHFLOW", "キャッシュフロー"]
 
 POLICIES = ("universe", "csv", "manual")

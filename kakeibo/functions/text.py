@@ -13,8 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the byte-order mark, which JavaScript-style trims
-# also remove.
+# Unicode White_Space plus the byte-order mark that some exported files carry.
 _WS = r"[\p{IsWhite_Space}\x{FEFF}]"
 _TRIM_RE = rf"^{_WS}+|{_WS}+$"
 
@@ -95,7 +94,7 @@ def clean_csv_number(c: Column, dtype: str = "decimal(20,8)") -> Column:
 
     NFKC, drop everything but digits, '.' and '-', then require
     ``-?digits(.digits)?``; anything else is NULL.  So ``(500)`` reads 500 and
-    ``1e3`` reads 13, as the upload path always did.
+    ``1e3`` reads 13.
     """
     return _whole_match(nfkc_numeric_chars(c), r"-?[0-9]+(?:\.[0-9]+)?", dtype)
 

@@ -25,8 +25,8 @@ def validate_entries(entries: DataFrame, list_missing: bool = False) -> DataFram
 
     Checks in order: trade_date (exactly YYYY-MM-DD), account_name, flow_type,
     amount (must be > 0), currency.  Segment is optional.  ``list_missing``
-    adds ``missing``: every absent field of the older validation, which also
-    required a segment.
+    adds ``missing``: every absent field under the strict validation, which
+    also requires a segment.
     """
     t = {c: trimmed_or_null(F.col(c)) for c in ("trade_date", "account_name", "category_name", "category",
                                                   "category2_name", "category2", "content", "memo", "segment")}

@@ -125,7 +125,7 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
 
     jpy_amount is the supplied yen amount, else round(amount × multiplier, 4),
     else 0.  Adds ``created`` (the staged load time) after the ledger columns.
-    With ``joined_categories`` (an older layout) category2_name holds
+    With ``joined_categories`` (the joined-name layout) category2_name holds
     ``category｜category2`` (or just the category) and category_name is NULL.
     """
     rows = dedup_staging(staging)

@@ -49,7 +49,7 @@ def fx_monthly_average(quotes: DataFrame, method: str = "reciprocal_mean", feed:
     """Yen per unit per currency and month from yen-based daily quotes of one feed.
 
     ``reciprocal_mean`` (default): mean over days of 1/value.
-    ``mean_reciprocal`` (older): 1 / mean(value).
+    ``mean_reciprocal``: 1 / mean(value), the alternative method.
     """
     daily = latest_daily_quotes(_yen_based(quotes).where(F.col("feed") == feed))
     grouped = daily.groupBy("currency", month_start(F.col("quote_date")).alias("month_start"))

@@ -163,7 +163,7 @@ def in_display_currency(totals: DataFrame, fx_rates: DataFrame, month: str, curr
     """``totals`` plus ``total_display``: ``column`` in the display currency at the month's rate.
 
     Only USD converts (a missing or zero rate counts as 1); any other display
-    currency keeps the yen amount, as the original listing did.
+    currency keeps the yen amount.
     """
     start, _ = month_bounds(month)
     if currency != "USD":
@@ -208,7 +208,7 @@ def period_summary(
     """Inflow, outflow, net and change from the previous month.
 
     This month's inflow includes CF_IN month-end balances; the previous
-    month's net does not, as in the original report, unless ``symmetric``.
+    month's net does not, unless ``symmetric``.
     """
     start, end = month_bounds(month)
     rows = detail_rows(ledger, add_months(start, -1), end, segment, currency, exclude_transfer)

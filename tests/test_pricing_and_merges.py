@@ -176,7 +176,7 @@ def test_revalue(spark):
     assert keep == {1: D(150), 2: D(1), 3: D(9), 4: D(2)}
 
 
-def test_older_rules(spark):
+def test_strict_validation_and_name_transfers(spark):
     es = frame(spark, "entries", [entry(1, segment=None, amount="x")])
     (row,) = E.validate_entries(es, list_missing=True).collect()
     assert (row.error, row.missing) == ("amount", ["amount", "segment"])
