@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 
 import pytest
@@ -50,11 +51,17 @@ def test_commit_splits_the_ledger_against_a_broadcast_fingerprint_set(spark, tab
     assert all("content" not in line for line in exchanged)
 
 
-@pytest.mark.parametrize("query", [
-    reports.account_totals, reports.dashboard_summary_all_months, ingest.stage_csv_uploads, ingest.price_csv_import,
-    ingest.validate_entries, ingest.patch_ledger_entries_extended, rates.land_fx_quotes, rates.land_crypto_ticks,
-    rates.fx_average_with_fallback, rates.currency_universe,
-])
+def batch_queries():
+    """Every (spark, tables_dir) job of the plan modules that returns a DataFrame without running a stream."""
+    skip = {"ingest_staging_incrementally", "rewrite_ledger_by_month"}
+    for module in (reports, ingest, rates):
+        for name, fn in sorted(vars(module).items()):
+            if (callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith(("_", "run_"))
+                    and name not in skip and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]):
+                yield pytest.param(fn, id=name)
+
+
+@pytest.mark.parametrize("query", batch_queries())
 def test_no_python_in_the_plan(spark, tables, query):
     plan = physical(query(spark, tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan

@@ -38,7 +38,7 @@ def move_into(spark, sources, landing_dir):
 
 
 def rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_crypto_average_stream_with_restart(spark, tables, scratch):
@@ -91,7 +91,9 @@ def test_upload_staging_stream_has_no_duplicates_after_restart(spark, tables, sc
     assert got.count() == records.count()
 
 
-def test_incremental_ingest_equals_one_commit(spark, tables, scratch):
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_incremental_ingest_equals_one_commit(spark, data_root, table_set, scratch):
+    tables = os.path.join(data_root, table_set)
     staging = read_table(spark, tables, "staging")
     ledger = read_table(spark, tables, "ledger")
     fx, crypto = read_table(spark, tables, "fx_rates"), read_table(spark, tables, "crypto_rates")
