@@ -13,9 +13,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space plus the byte-order mark that some exported files carry.
-_WS = r"[\p{IsWhite_Space}\x{FEFF}]"
-_TRIM_RE = rf"^{_WS}+|{_WS}+$"
+# Characters with the Unicode White_Space property (tabs, line breaks, NBSP, U+3000 ...).
+_WS = r"\p{IsWhite_Space}"
+_TRIM_RE = rf"^{_WS}+|{_WS}+\z"
 
 _NUMERIC_KEEP = "0123456789.-"
 
