@@ -99,15 +99,27 @@ def daily_cross_rates(quotes: DataFrame) -> DataFrame:
         F.max_by("rate", "fetched_at").alias("rate"))
 
 
-def month_end_rates(quotes: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
-    """Each currency's month-end yen rate from EUR snapshots.
+def direct_daily_rates(quotes: DataFrame) -> DataFrame:
+    """Daily yen rates quoted directly: rows priced in JPY with the currency as base.
+
+    A JPY base is 1; a value that is not finite and positive gives a NULL
+    rate.  The latest fetch of a day counts.
+    """
+    direct = quotes.where((F.col("currency") == "JPY") & (F.col("base") != "EUR"))
+    rate = F.when(F.col("base") == "JPY", F.lit(1.0)).when(is_valid_quote(F.col("value")), F.col("value"))
+    return direct.groupBy(F.col("base").alias("currency"), "quote_date").agg(
+        F.max_by(rate, "fetched_at").alias("rate"))
+
+
+def month_end_of_daily(daily: DataFrame, as_of: dt.date | Column | None = None) -> DataFrame:
+    """Each currency's month-end rate from daily (currency, quote_date, rate) rows.
 
     For a month with any daily rate the target day is its last day, or, when
     ``as_of`` precedes that day, the previous month's last day (one step).
-    The rate is the latest daily rate on or before the target within the
+    The rate is the one on the latest day on or before the target within the
     target's month.
     """
-    daily = daily_cross_rates(quotes).withColumn("_m", month_start(F.col("quote_date")))
+    daily = daily.withColumn("_m", month_start(F.col("quote_date")))
     latest = daily.groupBy("currency", "_m").agg(F.max_by(F.struct("quote_date", "rate"), "quote_date").alias("q"))
     months = daily.select("currency", F.col("_m").alias("month_start")).distinct()
     if as_of is None:
@@ -120,6 +132,12 @@ def month_end_rates(quotes: DataFrame, as_of: dt.date | Column | None = None) ->
         "currency", "month_start", "q.quote_date", "q.rate")
 
 
+def month_end_rates(quotes: DataFrame, as_of: dt.date | Column | None = None, direct: bool = False) -> DataFrame:
+    """Each currency's month-end yen rate, from EUR snapshots or (``direct``) from direct yen quotes."""
+    daily = direct_daily_rates(quotes) if direct else daily_cross_rates(quotes)
+    return month_end_of_daily(daily, as_of)
+
+
 def crypto_monthly_average(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
     """Mean USD price per symbol and month.
 

@@ -38,6 +38,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def write_report_json(report: DataFrame, path: str) -> None:
+    """Write a report as JSON lines (one object per row) for consumers outside Spark."""
+    report.write.mode("overwrite").json(path)
+
+
 def with_month_start(ledger: DataFrame) -> DataFrame:
     """Ledger columns plus ``month_start``, the first day of the trade month."""
     return ledger.select(*LEDGER_FIELDS, month_start(F.col("trade_date")).alias("month_start"))

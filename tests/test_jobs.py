@@ -100,3 +100,12 @@ def test_rate_jobs(spark, tables, scratch):
     assert months <= {dt.date(2025, 7, 1), dt.date(2025, 8, 1)}
     for name in ("fx_rates", "crypto_rates", "ledger"):
         assert spark.read.parquet(f"{scratch}/sync/{name}").count() > 0
+
+
+def test_reports_as_json(spark, tables, scratch):
+    from kakeibo.plans import reports
+    from kakeibo.sources.tables import write_report_json
+
+    write_report_json(reports.dashboard_summary(spark, tables), f"{scratch}/dash")
+    assert sorted(r.view for r in spark.read.json(f"{scratch}/dash").collect()) == [
+        "corporate", "personal", "total", "unassigned"]

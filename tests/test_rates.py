@@ -186,3 +186,14 @@ def test_rate_options(spark):
     assert table[("2025-01", "BTC")] == (300.0, False)
     assert table[("2025-02", "BTC")] == (65000 * 152.0, True) and table[("2025-02", "ETH")] == (3500 * 152.0, True)
     assert table[("2025-03", "ETH")] == (None, False)
+
+
+def test_month_end_from_direct_quotes(spark):
+    q = frame(spark, "fx_quotes", [
+        quote("2025-10-30", "JPY", 150.0, base="USD", feed="historical"),
+        quote("2025-10-31", "JPY", 151.0, base="USD", feed="historical"),
+        quote("2025-10-31", "JPY", float("nan"), base="GBP", feed="historical"),
+        quote("2025-10-31", "JPY", 7.0, base="JPY", feed="historical"),
+    ])
+    got = {r.currency: (r.quote_date, r.rate) for r in R.month_end_rates(q, direct=True).collect()}
+    assert got == {"USD": (d("2025-10-31"), 151.0), "GBP": (d("2025-10-31"), None), "JPY": (d("2025-10-31"), 1.0)}
