@@ -35,6 +35,22 @@ def month_label(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def before_last_day_midnight_utc(ts: Column) -> Column:
+    """True when ``ts`` is at or before 00:00 UTC of the last day of its UTC month."""
+    return F.unix_seconds(ts) <= F.unix_date(F.last_day(utc_day(ts))).cast("bigint") * 86400
+
+
+def utc_instant(moment: dt.datetime) -> Column:
+    """A timestamp literal for ``moment``; a naive datetime is read as UTC, not as the session zone."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(aware.timestamp()))
+
+
 def dashed(c: Column) -> Column:
     """Date text with '/' replaced by '-'."""
     return F.replace(c, F.lit("/"), F.lit("-"))

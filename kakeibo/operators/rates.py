@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kakeibo.functions.codes import PRICED_COINS, STABLECOINS, normalize_currency
-from kakeibo.functions.dates import add_months, month_label, month_start
+from kakeibo.functions.dates import add_months, before_last_day_midnight_utc, month_label, month_start, utc_day
 from kakeibo.operators.pricing import RATE_TYPE, usd_rates
 from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS
 
@@ -145,8 +145,8 @@ def crypto_monthly_average(ticks: DataFrame, full_last_day: bool = False) -> Dat
     inclusive; later ticks on the last day count for no month unless
     ``full_last_day``.  Months whose mean is zero give no row.
     """
-    day = F.to_date("ts")
-    in_window = F.lit(True) if full_last_day else (F.col("ts") <= F.to_timestamp(F.last_day(day)))
+    day = utc_day(F.col("ts"))
+    in_window = F.lit(True) if full_last_day else before_last_day_midnight_utc(F.col("ts"))
     valid = ticks.where(is_finite(F.col("price")) & in_window)
     return (
         valid.groupBy("symbol", month_start(day).alias("month_start"))
