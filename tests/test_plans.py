@@ -61,7 +61,7 @@ def batch_queries():
                 yield pytest.param(fn, id=name)
 
 
-@pytest.mark.parametrize("query", batch_queries())
+@pytest.mark.parametrize("query", list(batch_queries()))
 def test_no_python_in_the_plan(spark, tables, query):
     plan = physical(query(spark, tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
