@@ -74,5 +74,5 @@ def rounded_product(a: Column, b: Column, digits: int) -> Column:
 
 
 def yen(amount: Column, rate: Column) -> Column:
-    """round(amount × rate, 4) half up, rounded once, as decimal(20,4)."""
-    return rounded_product(amount, rate, 4).cast("decimal(20,4)")
+    """round(amount × rate, 4) half up, rounded once, as decimal(20,4); NULL when it does not fit."""
+    return rounded_product(amount, rate, 4).try_cast("decimal(20,4)")

@@ -34,7 +34,7 @@ def coin_yen_rates(crypto_rates: DataFrame, fx_rates: DataFrame, column: str = "
     """
     return crypto_rates.join(usd_rates(fx_rates, column), "month_start").select(
         "symbol", "month_start",
-        rounded_product(F.col("usd_month_avg"), F.col("usd"), 8).cast(RATE_TYPE).alias("jpy_rate"),
+        rounded_product(F.col("usd_month_avg"), F.col("usd"), 8).try_cast(RATE_TYPE).alias("jpy_rate"),
     )
 
 
@@ -157,7 +157,7 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
         .otherwise(_first(supplied, own_rate, one))
     )
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(20,8)"))
-    jpy = _first(F.col("jpy_amount").cast("decimal(20,4)"), yen(amount, multiplier), F.lit(0).cast("decimal(20,4)"))
+    jpy = _first(F.col("jpy_amount").try_cast("decimal(20,4)"), yen(amount, multiplier), F.lit(0).cast("decimal(20,4)"))
 
     def blank_null(c):
         return F.when(F.col(c) != "", F.col(c))

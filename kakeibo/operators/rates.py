@@ -163,7 +163,7 @@ def crypto_jpy_rates(crypto_rates: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def to_rate(c: Column) -> Column:
     """A double rate rounded half up to 8 places as decimal(20,8)."""
-    return F.round(c, 8).cast(RATE_TYPE)
+    return F.round(c, 8).try_cast(RATE_TYPE)
 
 
 def upsert(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -172,9 +172,11 @@ def upsert(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def monthly_mean_updates(quotes: DataFrame, source: str = "monthly_mean") -> DataFrame:
+    """Monthly means as rate-table rows; a mean too large for decimal(20,8) is not a usable rate."""
     avg = fx_monthly_average(quotes)
     return avg.select("currency", "month_start", to_rate(F.col("rate")).alias("rate_month_avg"),
-                      to_rate(F.col("rate")).alias("rate_ttm"), F.lit(source).alias("source"))
+                      to_rate(F.col("rate")).alias("rate_ttm"), F.lit(source).alias("source")).where(
+        F.col("rate_month_avg").isNotNull())
 
 
 def upsert_fx_rates(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -185,7 +187,8 @@ def upsert_fx_rates(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:
 def upsert_crypto_rates(crypto_rates: DataFrame, ticks: DataFrame) -> DataFrame:
     """crypto_rates with each symbol-month's mean tick price (8 places)."""
     updates = crypto_monthly_average(ticks).select(
-        "symbol", "month_start", to_rate(F.col("usd_month_avg")).alias("usd_month_avg"))
+        "symbol", "month_start", to_rate(F.col("usd_month_avg")).alias("usd_month_avg")).where(
+        F.col("usd_month_avg").isNotNull())
     return upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS), updates, CRYPTO_KEY)
 
 

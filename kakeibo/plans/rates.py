@@ -183,11 +183,13 @@ def sync_rates(fx_rates: DataFrame, crypto_rates: DataFrame, quotes: DataFrame,
         R.month_end_rates(quotes, cut).where(in_targets).join(fiat_codes, "currency", "left_semi")
         .select("currency", "month_start", R.to_rate(F.col("rate")).alias("rate_month_avg"),
                 R.to_rate(F.col("rate")).alias("rate_ttm"), F.lit("month_end").alias("source"))
+        .where(F.col("rate_month_avg").isNotNull())
     )
     new_fx = materialize(R.peg_stablecoins(R.upsert(fx_rates.select(*FX_RATE_FIELDS), month_end, R.FX_KEY)))
     coin = materialize(
         R.crypto_monthly_average(ticks.where(F.col("symbol").isin(PRICED_COINS))).where(in_targets)
         .select("symbol", "month_start", R.to_rate(F.col("usd_month_avg")).alias("usd_month_avg"))
+        .where(F.col("usd_month_avg").isNotNull())
     )
     new_crypto = materialize(R.upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS), coin, R.CRYPTO_KEY))
 

@@ -197,3 +197,10 @@ def test_month_end_from_direct_quotes(spark):
     ])
     got = {r.currency: (r.quote_date, r.rate) for r in R.month_end_rates(q, direct=True).collect()}
     assert got == {"USD": (d("2025-10-31"), 151.0), "GBP": (d("2025-10-31"), None), "JPY": (d("2025-10-31"), 1.0)}
+
+
+def test_rates_too_large_to_store_are_left_out(spark):
+    # Made-up quote: a tiny positive value whose reciprocal does not fit decimal(20,8).
+    q = frame(spark, "fx_quotes", [quote("2025-07-01", "XXX", 1e-20), quote("2025-07-01", "USD", 0.0064)])
+    rows = {r.currency: r.rate_month_avg for r in R.upsert_fx_rates(frame(spark, "fx_rates", []), q).collect()}
+    assert rows == {"USD": D("156.25000000")}
