@@ -109,8 +109,8 @@ def test_landing_provider_responses(spark):
         response(4, "snapshot_eur", json.dumps({"success": True, "rates": {"JPY": 165, "USD": 1.1}}), base="EUR"),
         response(5, "convert", "<html>error</html>", status=429, symbols="EUR"),
         response(6, "timeseries", '{"rates":{"2025-07-01":{"USD":0.0064}'),
-        response(7, "coin_chart", json.dumps({"prices": [[1751328000000, 107000.5], [1], "x"]}), coin="bitcoin",
-                 base="USD"),
+        response(7, "coin_chart", json.dumps({"prices": [[1751328000000, 107000.5], [1], "x", [2**63 - 1, 5.0]]}),
+                 coin="bitcoin", base="USD"),
         response(8, "coin_chart", json.dumps({"prices": [[1751328000000, 1.0]]}), coin="dogecoin", base="USD"),
     ])
     quotes = sorted((r.response_id, r.currency, r.value) for r in providers.land_fx_quotes(rs).collect())
