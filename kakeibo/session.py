@@ -20,9 +20,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "kakeibo", **conf: str) -> SparkSession:
-    """A session with the recommended settings (extra ``conf`` wins)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "kakeibo", **conf: str) -> SparkSession:
+    """A session with the recommended settings (extra ``conf`` wins).
+
+    ``master=None`` leaves the master to the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, "spark.ui.enabled": "false", **conf}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
