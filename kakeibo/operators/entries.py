@@ -10,8 +10,7 @@ from kakeibo.functions.dates import STRICT_DATE_SHAPE
 from kakeibo.functions.fingerprint import manual_fingerprint
 from kakeibo.functions.ledger import yen
 from kakeibo.functions.text import plain_decimal, trimmed_or_null
-from kakeibo.operators.joins import RATE_TABLE_MAX_ROWS, checked_broadcast
-from kakeibo.operators.pricing import RATE_TYPE, table_rates
+from kakeibo.operators.pricing import RATE_TYPE, table_rate, with_rate_lookups
 
 KEYS = ["request_id", "item_no"]
 ENTRY_FIELDS = [
@@ -68,12 +67,9 @@ def price_entries(valid: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame
     used.  A missing or non-positive rate rejects the entry.
     """
     month = F.try_to_date(F.concat(F.substring("trade_date", 1, 7), F.lit("-01")), "yyyy-MM-dd")
-    rates = checked_broadcast(table_rates(fx_rates, crypto_rates), RATE_TABLE_MAX_ROWS).withColumnRenamed(
-        "month_start", "_m")
-    joined = valid.withColumn("_m", month).join(rates, ["currency", "_m"], "left")
-    table = F.when(F.col("currency") == "JPY", F.lit(1).cast(RATE_TYPE)).otherwise(F.col("table_rate"))
-    used = F.when(F.col("rate") > 0, F.col("rate")).otherwise(table).cast(RATE_TYPE)
-    priced = joined.withColumn("rate", used).drop("_m", "table_rate")
+    joined = with_rate_lookups(valid, F.col("currency"), month, fx_rates, crypto_rates)
+    used = F.when(F.col("rate") > 0, F.col("rate")).otherwise(table_rate(F.col("currency"))).cast(RATE_TYPE)
+    priced = joined.withColumn("rate", used).drop("_usd", "_own", "_coin")
     ok = F.col("rate").isNotNull() & (F.col("rate") > 0)
     return priced.select(
         *[c for c in priced.columns if c not in ("rate", "error")],

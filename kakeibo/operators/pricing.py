@@ -1,10 +1,12 @@
 """Valuing transactions in yen from the monthly rate tables.
 
 The rate tables are keyed by (currency, month) and so grow with the calendar
-and the currency list, never with the ledger.  The derived lookup table is
-broadcast behind a row-count check (``checked_broadcast``), so the ledger is
-streamed past it instead of being shuffled; past the bound the join falls
-back to a shuffle join.
+and the currency list, never with the ledger.  Each row looks them up
+directly, one plain lookup per table (own rate, USD rate, coin USD mean), and
+the table rate is computed per row.  Every lookup side is then a filtered scan
+of a small Parquet table, whose size Spark knows: it is broadcast while under
+``spark.sql.autoBroadcastJoinThreshold`` and joined by shuffle past it, so the
+ledger streams past the rates.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from kakeibo.functions.codes import PRICED_COINS, USD_GROUP, label_segment, normalize_currency
 from kakeibo.functions.dates import month_label, month_start, parse_trade_date
 from kakeibo.functions.ledger import SUM_TYPE, rounded_product, yen
-from kakeibo.operators.joins import RATE_TABLE_MAX_ROWS, checked_broadcast
 from kakeibo.operators.staging import dedup_staging
 
 RATE_TYPE = "decimal(20,8)"
@@ -39,10 +40,11 @@ def coin_yen_rates(crypto_rates: DataFrame, fx_rates: DataFrame, column: str = "
 
 
 def table_rates(fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
-    """(currency, month_start, table_rate) for every code the tables can price.
+    """(currency, month_start, table_rate) for every code the tables can price, as one table.
 
     USD, USDT and USDC take USD's monthly rate; BTC and ETH the coin's USD mean
-    times it; other codes their own row.  JPY is 1 and is not listed.
+    times it; other codes their own row.  JPY is 1 and is not listed.  Pricing
+    itself uses ``with_rate_lookups`` instead; this table is for inspection.
     """
     usd = usd_rates(fx_rates)
     pegged = usd.select(F.explode(F.array(*[F.lit(c) for c in USD_GROUP])).alias("currency"), "month_start",
@@ -54,13 +56,40 @@ def table_rates(fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
     return pegged.unionByName(coins).unionByName(own)
 
 
+def with_rate_lookups(rows: DataFrame, currency: Column, month: Column, fx_rates: DataFrame,
+                      crypto_rates: DataFrame) -> DataFrame:
+    """``rows`` plus ``_usd``, ``_own`` and ``_coin`` (yen per coin) for ``currency`` in ``month``.
+
+    Three left joins, each against a filtered scan of one rate table, so each
+    lookup side keeps the size statistics Spark uses to broadcast it.
+    """
+    usd = fx_rates.where(F.col("currency") == "USD").select(
+        F.col("month_start").alias("_lm"), F.col("rate_month_avg").alias("_usd"))
+    own = fx_rates.select(F.col("currency").alias("_lc"), F.col("month_start").alias("_lm"),
+                          F.col("rate_month_avg").alias("_own"))
+    coin = crypto_rates.where(F.col("symbol").isin(PRICED_COINS)).select(
+        F.col("symbol").alias("_lc"), F.col("month_start").alias("_lm"), F.col("usd_month_avg").alias("_coin_usd"))
+    keyed = rows.withColumn("_lc", currency).withColumn("_lm", month)
+    joined = keyed.join(usd, "_lm", "left").join(own, ["_lc", "_lm"], "left").join(coin, ["_lc", "_lm"], "left")
+    coin_yen = F.when(F.col("_usd").isNotNull(),
+                      rounded_product(F.col("_coin_usd"), F.col("_usd"), 8).try_cast(RATE_TYPE))
+    return joined.withColumn("_coin", coin_yen).drop("_lc", "_lm", "_coin_usd")
+
+
+def table_rate(currency: Column) -> Column:
+    """The table rate of a row that carries ``with_rate_lookups`` columns (NULL when none)."""
+    return (
+        F.when(currency == "JPY", F.lit(1).cast(RATE_TYPE))
+        .when(currency.isin(USD_GROUP), F.col("_usd"))
+        .when(currency.isin(PRICED_COINS), F.col("_coin"))
+        .otherwise(F.when(~currency.isin(SPECIAL_CODES), F.col("_own")))
+    )
+
+
 def with_table_rate(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
     """Ledger rows plus ``table_rate`` for their currency and trade month (NULL when none)."""
-    rates = checked_broadcast(table_rates(fx_rates, crypto_rates), RATE_TABLE_MAX_ROWS).withColumnRenamed(
-        "month_start", "_m")
-    joined = ledger.withColumn("_m", month_start(F.col("trade_date"))).join(rates, ["currency", "_m"], "left")
-    tr = F.when(F.col("currency") == "JPY", F.lit(1).cast(RATE_TYPE)).otherwise(F.col("table_rate"))
-    return joined.withColumn("table_rate", tr).drop("_m")
+    looked_up = with_rate_lookups(ledger, F.col("currency"), month_start(F.col("trade_date")), fx_rates, crypto_rates)
+    return looked_up.withColumn("table_rate", table_rate(F.col("currency"))).drop("_usd", "_own", "_coin")
 
 
 def revalue(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame, recalc: bool = True) -> DataFrame:
@@ -134,15 +163,10 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
         "*", td.alias("_td"), month_start(td).alias("_m"),
         normalize_currency(F.col("currency"), "csv").alias("_ccy"),
     )
-    usd = usd_rates(fx_rates).withColumnRenamed("month_start", "_m")
-    own = fx_rates.select(F.col("currency").alias("_ccy"), F.col("month_start").alias("_m"),
-                          F.col("rate_month_avg").alias("_own"))
-    coin = checked_broadcast(coin_yen_rates(crypto_rates, fx_rates), RATE_TABLE_MAX_ROWS).select(
-        F.col("symbol").alias("_ccy"), F.col("month_start").alias("_m"), F.col("jpy_rate").alias("_coin"))
-    rows = rows.join(usd, "_m", "left").join(own, ["_ccy", "_m"], "left").join(coin, ["_ccy", "_m"], "left")
+    rows = with_rate_lookups(rows, F.col("_ccy"), F.col("_m"), fx_rates, crypto_rates)
 
     ccy, supplied, one = F.col("_ccy"), F.col("rate"), F.lit(1).cast(RATE_TYPE)
-    usd_rate, own_rate, coin_rate = F.col("usd"), F.col("_own"), F.col("_coin")
+    usd_rate, own_rate, coin_rate = F.col("_usd"), F.col("_own"), F.col("_coin")
     is_jpy, is_usd, is_coin = ccy == "JPY", ccy.isin(USD_GROUP), ccy.isin(PRICED_COINS)
     rate = (
         F.when(is_jpy, _first(supplied, one))
