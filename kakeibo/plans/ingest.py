@@ -19,7 +19,13 @@ from kakeibo.operators import pricing as P
 from kakeibo.operators import staging as S
 from kakeibo.session import scratch_dir
 from kakeibo.sources.schemas import LEDGER_FIELDS
-from kakeibo.sources.tables import empty_table, read_ledger_by_month, read_table, write_ledger_by_month
+from kakeibo.sources.tables import (
+    empty_table,
+    read_ledger_by_month,
+    read_table,
+    with_month_start,
+    write_ledger_by_month,
+)
 from kakeibo.sources.uploads import conform_uploads
 
 SNAPSHOT_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -156,12 +162,27 @@ def insert_manual_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status
 
 
-def run_insert_manual_entries(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
-    """Insert a batch of manual entries: write statuses and the created rows to append to the ledger."""
-    entries, ledger, fx, crypto = _t(spark, tables_dir, "entries", "ledger", "fx_rates", "crypto_rates")
+def run_insert_manual_entries(spark: SparkSession, tables_dir: str, out_dir: str,
+                              ledger_path: str | None = None) -> dict[str, int]:
+    """Insert a batch of manual entries; write each entry's status and report the counts per status.
+
+    With ``ledger_path`` (a month-partitioned ledger) entries are matched
+    against that ledger and created rows are appended to it; running the same
+    batch again finds them and creates nothing.  Without it the ledger table of
+    ``tables_dir`` is used and created rows go to ``out_dir``/created.
+    """
+    entries, fx, crypto = _t(spark, tables_dir, "entries", "fx_rates", "crypto_rates")
+    ledger = read_ledger_by_month(spark, ledger_path) if ledger_path else read_table(spark, tables_dir, "ledger")
     status, created = M.insert_manual_entries(entries, ledger, fx, crypto)
+    # Statuses are written first: they pin the new ids before the ledger they were taken from changes.
     status.write.mode("overwrite").parquet(f"{out_dir}/status")
-    created.write.mode("overwrite").parquet(f"{out_dir}/created")
+    if ledger_path:
+        staged = f"{out_dir}/created"
+        created.write.mode("overwrite").parquet(staged)
+        (with_month_start(spark.read.parquet(staged)).write.mode("append").partitionBy("month_start")
+         .parquet(ledger_path))
+    else:
+        created.write.mode("overwrite").parquet(f"{out_dir}/created")
     written = spark.read.parquet(f"{out_dir}/status")
     counts = written.groupBy("status").count().collect()
     return {r["status"]: int(r["count"]) for r in counts}
@@ -242,7 +263,7 @@ def rewrite_ledger_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     (ledger,) = _t(spark, tables_dir, "ledger")
     path = scratch_dir(spark, "ledger-by-month")
     write_ledger_by_month(ledger, path)
-    return read_ledger_by_month(spark, path)
+    return read_ledger_by_month(spark, path).select(*LEDGER_FIELDS, "month_start")
 
 
 def duplicate_transactions_across_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -44,8 +44,9 @@ def write_report_json(report: DataFrame, path: str) -> None:
 
 
 def with_month_start(ledger: DataFrame) -> DataFrame:
-    """Ledger columns plus ``month_start``, the first day of the trade month."""
-    return ledger.select(*LEDGER_FIELDS, month_start(F.col("trade_date")).alias("month_start"))
+    """Ledger columns (and the load time ``created`` when present) plus ``month_start``, the trade month."""
+    kept = [*LEDGER_FIELDS, "created"] if "created" in ledger.columns else LEDGER_FIELDS
+    return ledger.select(*kept, month_start(F.col("trade_date")).alias("month_start"))
 
 
 def write_ledger_by_month(ledger: DataFrame, path: str) -> None:
@@ -66,6 +67,5 @@ def write_ledger_by_month(ledger: DataFrame, path: str) -> None:
 
 def read_ledger_by_month(spark: SparkSession, path: str) -> DataFrame:
     """Read a month-partitioned ledger back with the declared column types."""
-    schema = StructType([f for f in SCHEMAS["ledger"].fields if f.name != "created"]
-                        + [StructField("month_start", DateType(), True)])
+    schema = StructType(list(SCHEMAS["ledger"].fields) + [StructField("month_start", DateType(), True)])
     return spark.read.schema(schema).parquet(path)

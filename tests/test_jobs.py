@@ -109,3 +109,18 @@ def test_reports_as_json(spark, tables, scratch):
     write_report_json(reports.dashboard_summary(spark, tables), f"{scratch}/dash")
     assert sorted(r.view for r in spark.read.json(f"{scratch}/dash").collect()) == [
         "corporate", "personal", "total", "unassigned"]
+
+
+def test_insert_appends_to_a_partitioned_ledger_once(spark, tables, scratch):
+    path = f"{scratch}/ledger"
+    ledger = read_table(spark, tables, "ledger")
+    write_ledger_by_month(ledger, path)
+    first = ingest.run_insert_manual_entries(spark, tables, f"{scratch}/i1", ledger_path=path)
+    after_first = read_ledger_by_month(spark, path)
+    assert after_first.count() == ledger.count() + first.get("created", 0)
+    assert after_first.where(F.col("created").isNotNull()).count() == after_first.count() - ledger.where(
+        F.col("created").isNull()).count()
+    second = ingest.run_insert_manual_entries(spark, tables, f"{scratch}/i2", ledger_path=path)
+    assert second.get("created", 0) == 0
+    assert read_ledger_by_month(spark, path).count() == after_first.count()
+    assert after_first.select("id").distinct().count() == after_first.count()
