@@ -16,7 +16,8 @@ import sys
 
 from kakeibo.plans import ingest, rates, reports
 from kakeibo.session import build_session
-from kakeibo.sources.tables import write_report_json
+from kakeibo.sources.tables import read_table, write_report_json
+from kakeibo.sources.uploads import stage_uploads
 
 REPORT_MODULES = (reports, ingest, rates)
 
@@ -51,11 +52,17 @@ def _params(pairs: list[str], fn) -> dict:
 
 def main(argv: list[str] | None = None, spark=None) -> dict:
     parser = argparse.ArgumentParser(prog="kakeibo", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["report", "commit", "insert", "patch", "backfill", "sync"])
-    parser.add_argument("args", nargs="+", help="report: NAME TABLES OUT; other jobs: TABLES OUT")
+    parser.add_argument("job", choices=["report", "stage", "commit", "insert", "patch", "revalue", "categorize",
+                                        "upsert-fx", "upsert-crypto", "peg", "backfill", "sync"])
+    parser.add_argument("args", nargs="+", help="report: NAME TABLES OUT; stage: TABLES STAGING; revalue: TABLES "
+                                                "LEDGER; categorize: LEDGER; other jobs: TABLES OUT")
     parser.add_argument("--param", action="append", default=[], help="report parameter as key=value")
     parser.add_argument("--extended", action="store_true", help="patch: use the extended rules")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="sync: run date")
+    parser.add_argument("--month", action="append", default=[], help="revalue, categorize: month YYYY-MM")
+    parser.add_argument("--flow", default="OUT", help="categorize: flow type")
+    parser.add_argument("--category-id", type=int, help="categorize: category id to set")
+    parser.add_argument("--ledger", help="insert: a month-partitioned ledger to append created rows to")
     parser.add_argument("--master", default=None, help="Spark master when not launched by spark-submit")
     opts = parser.parse_args(argv)
     spark = spark or build_session(opts.master)
@@ -65,11 +72,27 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
         fn = _report(name)
         write_report_json(fn(spark, tables, **_params(opts.param, fn)), out)
         return {"written": out}
+    if opts.job == "categorize":
+        (ledger_path,) = opts.args
+        if opts.category_id is None or len(opts.month) != 1:
+            parser.error("categorize needs one --month and --category-id")
+        return {"changed": ingest.run_backfill_category(spark, ledger_path, opts.month[0], opts.flow,
+                                                        opts.category_id)}
     tables, out = opts.args
+    if opts.job == "stage":
+        return {"staged": stage_uploads(read_table(spark, tables, "upload_records"), out)}
+    if opts.job == "revalue":
+        return {"changed": ingest.run_revalue_ledger(spark, out, tables, opts.month or None)}
+    if opts.job == "upsert-fx":
+        return {"rows": rates.run_upsert_fx_rates(spark, tables, out)}
+    if opts.job == "upsert-crypto":
+        return {"rows": rates.run_upsert_crypto_rates(spark, tables, out)}
+    if opts.job == "peg":
+        return {"rows": rates.run_peg_stablecoins(spark, tables, out)}
     if opts.job == "commit":
         return ingest.run_commit_csv_import(spark, tables, out)
     if opts.job == "insert":
-        return ingest.run_insert_manual_entries(spark, tables, out)
+        return ingest.run_insert_manual_entries(spark, tables, out, ledger_path=opts.ledger)
     if opts.job == "patch":
         problems = ingest.run_patch_ledger(spark, tables, out, extended=opts.extended)
         write_report_json(problems, f"{out}/problems")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kakeibo.functions.codes import normalize_currency
+from kakeibo.functions.dates import month_bounds
 from kakeibo.operators import entries as E
 from kakeibo.operators import merges as M
 from kakeibo.operators import pricing as P
@@ -253,6 +254,24 @@ def backfill_category(spark: SparkSession, tables_dir: str, month: str = "2025-0
     return M.backfill_category(ledger, month, flow, category_id).select("id", "category_id")
 
 
+def run_backfill_category(spark: SparkSession, ledger_path: str, month: str, flow: str, category_id: int) -> int:
+    """Set a category on a month-partitioned ledger's uncategorised rows of one month and flow.
+
+    Only that month's partition is read and rewritten (through a copy in the
+    scratch folder, with dynamic partition overwrite).  Returns the rows changed.
+    """
+    start, _ = month_bounds(month)
+    part = read_ledger_by_month(spark, ledger_path).where(F.col("month_start") == F.lit(start))
+    changed = Observation("backfill")
+    hit = (F.col("flow_type") == flow) & F.col("category_id").isNull()
+    updated = M.backfill_category(part.observe(changed, F.count_if(hit).alias("n")), month, flow, category_id)
+    staged = scratch_dir(spark, "backfill-category")
+    updated.write.mode("overwrite").partitionBy("month_start").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month_start").parquet(ledger_path))
+    return int(changed.get["n"])
+
+
 def with_category_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     ledger, categories = _t(spark, tables_dir, "ledger", "categories")
     return M.with_category_names(ledger, categories).select("id", "category_id", "category_label")

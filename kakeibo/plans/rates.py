@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kakeibo.functions.codes import PRICED_COINS
@@ -245,3 +245,24 @@ def previous_and_current_month(as_of: dt.date) -> list[str]:
     """The months a daily sync refreshes for ``as_of``."""
     this = dt.date(as_of.year, as_of.month, 1)
     return [add_months(this, -1).strftime("%Y-%m"), this.strftime("%Y-%m")]
+
+
+def run_upsert_fx_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
+    """Write fx_rates with the monthly means upserted to ``out_dir``/fx_rates; return its row count."""
+    return _write_counted(upsert_fx_rates(spark, tables_dir), f"{out_dir}/fx_rates")
+
+
+def run_upsert_crypto_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
+    """Write crypto_rates with the monthly coin means upserted to ``out_dir``/crypto_rates; return its row count."""
+    return _write_counted(upsert_crypto_rates(spark, tables_dir), f"{out_dir}/crypto_rates")
+
+
+def run_peg_stablecoins(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
+    """Write fx_rates with USDT and USDC pegged to USD to ``out_dir``/fx_rates; return its row count."""
+    return _write_counted(peg_stablecoins(spark, tables_dir), f"{out_dir}/fx_rates")
+
+
+def _write_counted(df: DataFrame, path: str) -> int:
+    rows = Observation("rows")
+    df.observe(rows, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(path)
+    return int(rows.get["n"])

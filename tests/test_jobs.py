@@ -124,3 +124,20 @@ def test_insert_appends_to_a_partitioned_ledger_once(spark, tables, scratch):
     assert second.get("created", 0) == 0
     assert read_ledger_by_month(spark, path).count() == after_first.count()
     assert after_first.select("id").distinct().count() == after_first.count()
+
+
+def test_rate_table_and_category_jobs(spark, tables, scratch):
+    fx_rows = rates.run_upsert_fx_rates(spark, tables, f"{scratch}/up")
+    assert spark.read.parquet(f"{scratch}/up/fx_rates").count() == fx_rows
+    assert rates.run_upsert_crypto_rates(spark, tables, f"{scratch}/uc") > 0
+    pegged = rates.run_peg_stablecoins(spark, tables, f"{scratch}/peg")
+    assert spark.read.parquet(f"{scratch}/peg/fx_rates").where("source = 'peg-USD'").count() <= pegged
+    path = f"{scratch}/ledger"
+    ledger = read_table(spark, tables, "ledger")
+    write_ledger_by_month(ledger, path)
+    july = (F.col("trade_date") >= "2025-07-01") & (F.col("trade_date") < "2025-08-01")
+    want = ledger.where(july & (F.col("flow_type") == "OUT") & F.col("category_id").isNull()).count()
+    assert ingest.run_backfill_category(spark, path, "2025-07", "OUT", 3) == want
+    after = read_ledger_by_month(spark, path)
+    assert after.count() == ledger.count()
+    assert after.where(july & (F.col("flow_type") == "OUT") & F.col("category_id").isNull()).count() == 0
