@@ -46,6 +46,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
         root = tempfile.mkdtemp(prefix="kakeibo-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
