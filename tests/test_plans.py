@@ -65,3 +65,10 @@ def batch_queries():
 def test_no_python_in_the_plan(spark, tables, query):
     plan = physical(query(spark, tables))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+@pytest.mark.parametrize("query", [ingest.insert_manual_entries, ingest.import_audit, ingest.already_imported,
+                                   ingest.import_diff_by_file])
+def test_ledger_matches_stream_the_ledger_past_a_broadcast_set(spark, tables, query):
+    plan = physical(query(spark, tables))
+    assert "LeftSemi, BuildRight" in plan
