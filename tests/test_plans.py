@@ -72,3 +72,13 @@ def test_no_python_in_the_plan(spark, tables, query):
 def test_ledger_matches_stream_the_ledger_past_a_broadcast_set(spark, tables, query):
     plan = physical(query(spark, tables))
     assert "LeftSemi, BuildRight" in plan
+
+
+@pytest.mark.parametrize("query", [reports.dashboard_summary, reports.dashboard_summary_all_months,
+                                   reports.monthly_series, reports.account_totals, reports.account_month_flows,
+                                   reports.period_summary, reports.flow_breakdown, reports.gross_totals,
+                                   reports.currency_exposure_by_month])
+def test_reports_never_read_long_text_columns(spark, tables, query):
+    for scan in ledger_scans(physical(query(spark, tables))):
+        read_schema = scan.split("ReadSchema:")[1]
+        assert "content" not in read_schema and "source_hash" not in read_schema
