@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kakeibo.llm import content_sort, language, mixing, ngram_join, packing
+from kakeibo.llm import content_sort, html_blocks, language, line_join, mixing, ngram_join, packing, personal_data, projections, zip_archive
+from kakeibo.session import scratch_dir
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -59,3 +60,30 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens: where each piece of each document lies."""
     return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as packaged web archives and read their records back."""
+    packages = zip_archive.write_archives(table(spark, tables_dir, "pages"), scratch_dir(spark, "web-archives"))
+    found = zip_archive.read_archives(packages, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more to others, by group."""
+    return projections.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    return html_blocks.main_text(table(spark, tables_dir, "pages"))
+
+
+def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.find_personal_data(table(spark, tables_dir, "documents"))
+
+
+def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line with two edits at most."""
+    return line_join.repeated_lines(table(spark, tables_dir, "documents"))
