@@ -16,6 +16,10 @@ SLOTS = 1 << 15
 TRIPLE_WEIGHT = 1 / 3
 #: Pseudo-counts by which a host leans on its domain, a domain on its suffix, and a suffix on the whole corpus.
 LEAN = 20.0
+#: How far a text's mean log-likelihood may lie below the usual one; random letters and other languages lie further.
+BELOW_USUAL = 3.0
+#: Shorter texts are too uneven for that; a single key or address would decide.
+JUDGED = 200
 
 _FOLDED = np.arange(256, dtype=np.uint8)  # ASCII letters in lower case; digits, signs and controls are spaces
 _FOLDED[:128] = [ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)]
@@ -42,14 +46,16 @@ class TextModel:
         counts[0] = 0
         self.table = np.log((counts + 0.05) / (counts.sum(0) + 0.05 * SLOTS)).astype(np.float32)
         self.table[0] = 0
-        means = [self.table[s].sum(0).max() / max(1, np.count_nonzero(s)) for s in slots if np.count_nonzero(s) >= 30]
-        self.floor = float(min(means)) - 1.0 if means else -np.inf
+        means = [self.table[s].sum(0).max() / max(1, np.count_nonzero(s)) for s in slots if np.count_nonzero(s) >= JUDGED]
+        self.floor = float(np.median(means)) - BELOW_USUAL if means else -np.inf
 
     def score(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Per text, the log-likelihood of each language and the number of triples."""
         scores, sizes = np.zeros((len(column), len(self.languages))), np.zeros(len(column), np.int64)
         for first, end, data, offsets in text_blocks(column):
             slots = letter_triples(data)
+            for back in (1, 2):  # triples that reach into the next text
+                slots[np.maximum(offsets[1:] - back, offsets[:-1])[offsets[:-1] < offsets[1:]]] = 0
             filled = np.flatnonzero(offsets[:-1] < offsets[1:])
             if len(filled):
                 scores[first + filled] = np.add.reduceat(self.table[slots], offsets[filled], axis=0, dtype=np.float64)
@@ -143,7 +149,7 @@ def identify_language(
         belief += np.log(np.array([p or [1.0] * size for p in prior.to_pylist()], float).reshape(-1, size))
         belief = np.exp(belief - belief.max(1, keepdims=True))
         belief /= belief.sum(1, keepdims=True)
-        accepted = (sizes > 0) & (belief.max(1) >= least) & ((mean >= floor) | (sizes < 30))
+        accepted = (sizes > 0) & (belief.max(1) >= least) & ((mean >= floor) | (sizes < JUDGED))
         return pa.StructArray.from_arrays(
             [pa.array(belief.argmax(1).astype(np.int32)), pa.array(belief.max(1)), pa.array(accepted)], ["best", "confidence", "accepted"]
         )
