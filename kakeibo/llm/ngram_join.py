@@ -269,7 +269,7 @@ def similar_groups(
     shared = blobs.groupBy("part").applyInArrow(_shared, _BLOB)
     profiles = saved(shared.groupBy("chunk").applyInArrow(_profiles(percent), _PROFILE), "ngram-profiles")
 
-    links = profiles.where("doc <> model").select(F.col("doc").alias("a"), F.col("model").alias("b"))
+    links = profiles.where("doc <> model and size > 0").select(F.col("doc").alias("a"), F.col("model").alias("b"))
     partners = profiles.where("tokens is not null")
     rare = partners.select("doc", "size", (F.col("size") - F.size("tokens")).alias("own"), F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token"))
     rare = saved(rare.select("doc", "size", "own", "token", (F.col("own") + F.col("place")).alias("place")), "ngram-prefixes")
