@@ -42,7 +42,7 @@ def utc_day(ts: Column) -> Column:
 
 def before_last_day_midnight_utc(ts: Column) -> Column:
     """True when ``ts`` is at or before 00:00 UTC of the last day of its UTC month."""
-    return F.unix_seconds(ts) <= F.unix_date(F.last_day(utc_day(ts))).cast("bigint") * 86400
+    return F.unix_micros(ts) <= F.unix_date(F.last_day(utc_day(ts))).cast("bigint") * 86_400_000_000
 
 
 def utc_instant(moment: dt.datetime) -> Column:

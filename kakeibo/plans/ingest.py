@@ -202,9 +202,9 @@ def patch_ledger_entries_extended(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_patch_ledger(spark: SparkSession, tables_dir: str, out_dir: str, extended: bool = False) -> DataFrame:
-    """Write the patched ledger (by month) and return the patch problems (unknown ids, empty patches)."""
+    """Write the patched ledger (by month), load times included, and return the patch problems (unknown ids, empty patches)."""
     patches, ledger = _t(spark, tables_dir, "patches", "ledger")
-    write_ledger_by_month(M.apply_patches(ledger.select(*LEDGER_FIELDS), patches, extended), f"{out_dir}/ledger")
+    write_ledger_by_month(M.apply_patches(ledger, patches, extended), f"{out_dir}/ledger")
     return M.patch_report(patches, ledger, extended)
 
 

@@ -141,3 +141,10 @@ def test_rate_table_and_category_jobs(spark, tables, scratch):
     after = read_ledger_by_month(spark, path)
     assert after.count() == ledger.count()
     assert after.where(july & (F.col("flow_type") == "OUT") & F.col("category_id").isNull()).count() == 0
+
+
+def test_patch_job_keeps_load_times(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    ingest.run_patch_ledger(spark, tables, f"{scratch}/patched")
+    before, after = read_table(spark, tables, "ledger"), read_ledger_by_month(spark, f"{scratch}/patched/ledger")
+    assert before.select("id", "created").exceptAll(after.select("id", "created")).count() == 0

@@ -204,3 +204,9 @@ def test_rates_too_large_to_store_are_left_out(spark):
     q = frame(spark, "fx_quotes", [quote("2025-07-01", "XXX", 1e-20), quote("2025-07-01", "USD", 0.0064)])
     rows = {r.currency: r.rate_month_avg for r in R.upsert_fx_rates(frame(spark, "fx_rates", []), q).collect()}
     assert rows == {"USD": D("156.25000000")}
+
+
+def test_ticks_within_the_second_after_the_cut_off_count_for_no_month(spark):
+    ticks = spark.sql("""SELECT 'BTC' AS symbol, timestamp'2025-07-31 00:00:00' AS ts, 10D AS price
+                         UNION ALL SELECT 'BTC', timestamp'2025-07-31 00:00:00.5', 1000D""")
+    assert [(r.usd_month_avg, r.ticks) for r in R.crypto_monthly_average(ticks).collect()] == [(10.0, 1)]
