@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -19,44 +19,68 @@ from kakeibo.llm.storage import saved
 
 #: Pieces that one task packs together; more would hardly fill sequences better.
 GROUP_PIECES = 50_000
-#: Words whose ids a worker remembers.
+#: Words, and parts of words, whose ids a worker remembers.
 REMEMBERED = 400_000
 
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACE_RUN = re.compile(r"\s\s")
+#: Parts that byte-level BPE never joins: letters and digits with the space before them, a line end before text, the rest.
+_PARTS = re.compile(r" ?[^\W_]+|\n(?=\S)|(?:(?! ?[^\W_]|\n(?=\S)).)+", re.S)
 
 
 class WordTokenizer:
-    """Token ids of whole texts by a byte-level BPE file, remembering the ids of words.
+    """Token ids of whole texts by a byte-level BPE file, remembering the ids of words and their parts.
 
-    The tokenizer never joins text across a single space between two visible
-    characters, so texts are cut there and each different word is encoded
-    once.  Texts that hold a special token are encoded as a whole.
+    Such a tokenizer never joins text across a single space between two
+    visible characters, nor across the parts of a word, so each different part
+    is encoded once.  Texts that hold a special token are encoded as a whole.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_names = {i: letters.pre_tokenize_str(chr(i))[0][0] for i in range(128)}
+        for lead in range(0xC2, 0xE0):  # two-byte characters name all other bytes of alphabetic Latin, Greek and Cyrillic text
+            for last in range(0x80, 0xC0):
+                self.byte_names[lead], self.byte_names[last] = letters.pre_tokenize_str(bytes([lead, last]).decode())[0][0]
+
+    def _encoded(self, part: str) -> list[int]:
+        if part.lstrip(" ").isalpha() and part.isprintable() and max(part) < "\u0800":  # one unit for the model
+            named = part.encode().decode("latin-1").translate(self.byte_names)
+            return [t.id for t in self.tokenizer.model.tokenize(named)]
+        return self.tokenizer.encode(part, add_special_tokens=False).ids
+
+    def _word(self, word: str) -> bytes:
+        """The word's ids as 32-bit numbers in a row."""
+        ids = b""
+        for part in _PARTS.findall(word) if "'" not in word else (word,):
+            found = self.parts.get(part)
+            if found is None:
+                if len(self.parts) >= REMEMBERED:
+                    self.parts.clear()
+                found = self.parts[part] = array("I", self._encoded(part)).tobytes()
+            ids += found
+        return ids
 
     def ids(self, text: str) -> np.ndarray:
         if self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
         words = _BETWEEN_WORDS.split(text) if _SPACE_RUN.search(text) or text[:1] == " " else text.split(" ")
         first, words = words[0], words[1:]
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False)):
-            known[word] = tuple(found.ids)
-        start = self.tokenizer.encode(first, add_special_tokens=False).ids
-        return np.fromiter(chain(start, chain.from_iterable(map(known.__getitem__, words))), np.uint32)
+        if len(self.words) >= REMEMBERED:
+            self.words.clear()
+        known = self.words
+        for word in set(words):
+            if word not in known:
+                known[word] = self._word(" " + word)
+        return np.frombuffer(self._word(first) + b"".join(map(known.__getitem__, words)), np.uint32)
 
 
 def tokenise(
@@ -85,7 +109,7 @@ def tokenise(
                     cuts = [0, *range(len(ids) % limit or limit, len(ids), limit), len(ids)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
                         own = ids[a:b]
-                        rows.append((doc.as_py(), piece, a, b - a, zlib.crc32(own.tobytes()), *[own.tolist()] * with_ids))
+                        rows.append((doc.as_py(), piece, a, b - a, zlib.crc32(own.tobytes()), *([own.tolist()] if with_ids else [])))
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
                 types = [part.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
