@@ -31,7 +31,7 @@ def _report(name: str):
 
 
 def _params(pairs: list[str], fn) -> dict:
-    """``key=value`` pairs converted to the types of ``fn``'s defaults (int, bool, date or text)."""
+    """``key=value`` pairs converted to the types of ``fn``'s defaults (int, bool, list, date or text)."""
     defaults = {k: p.default for k, p in inspect.signature(fn).parameters.items()}
     out = {}
     for pair in pairs:
@@ -39,6 +39,8 @@ def _params(pairs: list[str], fn) -> dict:
         default = defaults.get(key)
         if isinstance(default, bool):
             out[key] = text.lower() in ("1", "true", "yes")
+        elif isinstance(default, list):
+            out[key] = text.split(",")
         elif isinstance(default, int):
             out[key] = int(text)
         elif isinstance(default, dt.datetime):
@@ -59,7 +61,7 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     parser.add_argument("--param", action="append", default=[], help="report parameter as key=value")
     parser.add_argument("--extended", action="store_true", help="patch: use the extended rules")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, help="sync: run date")
-    parser.add_argument("--month", action="append", default=[], help="revalue, categorize: month YYYY-MM")
+    parser.add_argument("--month", action="append", default=[], help="revalue, categorize, sync: month YYYY-MM")
     parser.add_argument("--flow", default="OUT", help="categorize: flow type")
     parser.add_argument("--category-id", type=int, help="categorize: category id to set")
     parser.add_argument("--ledger", help="insert: a month-partitioned ledger to append created rows to")
@@ -100,9 +102,9 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     if opts.job == "backfill":
         write_report_json(rates.run_backfill_fx_rates(spark, tables, out), f"{out}/gaps")
         return {"written": out}
-    if opts.as_of is None:
-        parser.error("sync needs --as-of")
-    rates.run_sync_monthly_rates(spark, tables, out, as_of=opts.as_of)
+    if len(opts.month) > 1 or not (opts.month or opts.as_of):
+        parser.error("sync needs --as-of or one --month")
+    rates.run_sync_monthly_rates(spark, tables, out, as_of=opts.as_of, month=opts.month[0] if opts.month else None)
     return {"written": out}
 
 

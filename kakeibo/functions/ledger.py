@@ -61,18 +61,26 @@ def sum_or_zero(c: Column, dtype: str = SUM_TYPE) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(dtype)
 
 
-def rounded_product(a: Column, b: Column, digits: int) -> Column:
-    """round(a × b, digits) half up, rounded once.
+def rate_product(a: Column, b: Column) -> Column:
+    """a × b of two positive rates with all its 16 decimals, as decimal(28,16); NULL when it does not fit.
 
-    decimal(20,8) × decimal(20,8) would be cut to 13 decimals by Spark's
-    precision-loss rule before the final rounding; casting ``b`` to fewer
-    integer digits keeps all 16.  Factors too large for that fall back to the
-    plain product.
+    Spark would cut the product of two decimal(20,8) to 13 decimals, so the
+    whole part of ``b`` and its decimals are multiplied apart.
     """
-    exact = a.cast("decimal(20,8)") * b.cast("decimal(17,8)")
-    return F.when(F.abs(b) < F.lit(10**9), F.round(exact, digits)).otherwise(F.round(a * b, digits))
+    whole = F.floor(b).cast("decimal(12,0)")
+    decimals = (b - whole).cast("decimal(8,8)")
+    return ((a * whole).try_cast("decimal(20,8)") + a * decimals).try_cast("decimal(28,16)")
 
 
 def yen(amount: Column, rate: Column) -> Column:
-    """round(amount × rate, 4) half up, rounded once, as decimal(20,4); NULL when it does not fit."""
-    return rounded_product(amount, rate, 4).try_cast("decimal(20,4)")
+    """round(amount × rate, 4) half up, rounded once, as decimal(20,4); NULL when it does not fit.
+
+    ``rate`` may have 16 decimals.  Both products, with its whole part and
+    with its decimals, are exact.  Digits past the eighth decimal are cut, which
+    cannot change a half-up rounding to the fourth.
+    """
+    size, price = F.abs(amount.cast("decimal(20,8)")), F.abs(rate.cast("decimal(28,16)"))
+    whole = F.floor(price).cast("decimal(12,0)")
+    decimals = (price - whole).cast("decimal(16,16)")
+    product = F.round(size * whole + F.floor(size * decimals, F.lit(8)).cast("decimal(22,8)"), 4)
+    return F.when((amount < 0) != (rate < 0), -product).otherwise(product).try_cast("decimal(20,4)")

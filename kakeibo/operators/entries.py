@@ -62,19 +62,21 @@ def validate_entries(entries: DataFrame, list_missing: bool = False) -> DataFram
 def price_entries(valid: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
     """Valid entries with the rate used and jpy_amount, or error 'rate'.
 
-    A supplied positive rate wins, even for JPY.  Otherwise JPY is 1 and other
-    codes take the table rate of the exact trade month; no other month is
-    used.  A missing or non-positive rate rejects the entry.
+    A supplied rate wins, even for JPY.  Otherwise JPY is 1 and other codes take
+    the table rate of the exact trade month; no other month is used.  A missing
+    or non-positive rate, supplied or not, rejects the entry, and so does a
+    value too large to store.  The yen amount comes from the unrounded rate.
     """
     month = F.try_to_date(F.concat(F.substring("trade_date", 1, 7), F.lit("-01")), "yyyy-MM-dd")
     joined = with_rate_lookups(valid, F.col("currency"), month, fx_rates, crypto_rates)
-    used = F.when(F.col("rate") > 0, F.col("rate")).otherwise(table_rate(F.col("currency"))).cast(RATE_TYPE)
-    priced = joined.withColumn("rate", used).drop("_usd", "_own", "_coin")
-    ok = F.col("rate").isNotNull() & (F.col("rate") > 0)
+    used = F.coalesce(F.col("rate"), table_rate(F.col("currency")))
+    priced = joined.withColumn("rate", used.try_cast(RATE_TYPE)).withColumn("_yen", yen(F.col("amount"), used))
+    priced = priced.withColumn("_positive", used > 0).drop("_usd", "_own", "_coin")
+    ok = F.coalesce(F.col("_positive") & F.col("rate").isNotNull() & F.col("_yen").isNotNull(), F.lit(False))
     return priced.select(
-        *[c for c in priced.columns if c not in ("rate", "error")],
+        *[c for c in priced.columns if c not in ("rate", "error", "_yen", "_positive")],
         F.when(ok, F.col("rate")).alias("rate"),
-        F.when(ok, yen(F.col("amount"), F.col("rate"))).alias("jpy_amount"),
+        F.when(ok, F.col("_yen")).alias("jpy_amount"),
         F.when(~ok, F.lit("rate")).alias("error"),
     )
 

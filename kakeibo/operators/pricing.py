@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kakeibo.functions.codes import PRICED_COINS, USD_GROUP, label_segment, normalize_currency
 from kakeibo.functions.dates import month_label, month_start, parse_trade_date
-from kakeibo.functions.ledger import SUM_TYPE, rounded_product, yen
+from kakeibo.functions.ledger import SUM_TYPE, rate_product, yen
 from kakeibo.operators.staging import dedup_staging
 
 RATE_TYPE = "decimal(20,8)"
@@ -35,7 +35,7 @@ def coin_yen_rates(crypto_rates: DataFrame, fx_rates: DataFrame, column: str = "
     """
     return crypto_rates.join(usd_rates(fx_rates, column), "month_start").select(
         "symbol", "month_start",
-        rounded_product(F.col("usd_month_avg"), F.col("usd"), 8).try_cast(RATE_TYPE).alias("jpy_rate"),
+        rate_product(F.col("usd_month_avg"), F.col("usd")).try_cast(RATE_TYPE).alias("jpy_rate"),
     )
 
 
@@ -71,13 +71,11 @@ def with_rate_lookups(rows: DataFrame, currency: Column, month: Column, fx_rates
         F.col("symbol").alias("_lc"), F.col("month_start").alias("_lm"), F.col("usd_month_avg").alias("_coin_usd"))
     keyed = rows.withColumn("_lc", currency).withColumn("_lm", month)
     joined = keyed.join(usd, "_lm", "left").join(own, ["_lc", "_lm"], "left").join(coin, ["_lc", "_lm"], "left")
-    coin_yen = F.when(F.col("_usd").isNotNull(),
-                      rounded_product(F.col("_coin_usd"), F.col("_usd"), 8).try_cast(RATE_TYPE))
-    return joined.withColumn("_coin", coin_yen).drop("_lc", "_lm", "_coin_usd")
+    return joined.withColumn("_coin", rate_product(F.col("_coin_usd"), F.col("_usd"))).drop("_lc", "_lm", "_coin_usd")
 
 
 def table_rate(currency: Column) -> Column:
-    """The table rate of a row that carries ``with_rate_lookups`` columns (NULL when none)."""
+    """The unrounded table rate of a row that carries ``with_rate_lookups`` columns (NULL when none)."""
     return (
         F.when(currency == "JPY", F.lit(1).cast(RATE_TYPE))
         .when(currency.isin(USD_GROUP), F.col("_usd"))
@@ -87,7 +85,7 @@ def table_rate(currency: Column) -> Column:
 
 
 def with_table_rate(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
-    """Ledger rows plus ``table_rate`` for their currency and trade month (NULL when none)."""
+    """Ledger rows plus ``table_rate``, unrounded, for their currency and trade month (NULL when none)."""
     looked_up = with_rate_lookups(ledger, F.col("currency"), month_start(F.col("trade_date")), fx_rates, crypto_rates)
     return looked_up.withColumn("table_rate", table_rate(F.col("currency"))).drop("_usd", "_own", "_coin")
 
@@ -96,14 +94,14 @@ def revalue(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame, rec
     """Ledger with rate and jpy_amount recomputed from the table rates.
 
     Where a table rate exists and (``recalc`` or the stored rate is NULL) the
-    rate becomes it and jpy_amount = round(amount × rate, 4); other rows are
-    unchanged.  Adds ``revalued``, true for rows whose values were replaced.
+    rate becomes it to 8 places and jpy_amount = round(amount × rate, 4) with the
+    unrounded rate; other rows are unchanged.  Adds ``revalued``, true for rows whose values were replaced.
     """
     priced = with_table_rate(ledger, fx_rates, crypto_rates)
     apply = F.col("table_rate").isNotNull()
     if not recalc:
         apply = apply & F.col("rate").isNull()
-    new_rate = F.when(apply, F.col("table_rate")).otherwise(F.col("rate"))
+    new_rate = F.when(apply, F.col("table_rate").try_cast(RATE_TYPE)).otherwise(F.col("rate"))
     new_yen = F.when(apply, yen(F.col("amount"), F.col("table_rate"))).otherwise(F.col("jpy_amount"))
     cols = {c: F.col(c) for c in ledger.columns}
     cols["rate"] = new_rate
@@ -152,8 +150,9 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
     other                   supplied, own, 1             supplied, own, 1
     ======================  ===========================  ===================
 
-    jpy_amount is the supplied yen amount, else round(amount × multiplier, 4),
-    else 0.  Adds ``created`` (the staged load time) after the ledger columns.
+    The coin rate is rounded only where it is stored.  jpy_amount is the
+    supplied yen amount, else round(amount × multiplier, 4), or 0 without a
+    multiplier; it is NULL when the value is too large to store.  Adds ``created`` (the staged load time) after the ledger columns.
     With ``joined_categories`` (the joined-name layout) category2_name holds
     ``category｜category2`` (or just the category) and category_name is NULL.
     """
@@ -181,7 +180,11 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
         .otherwise(_first(supplied, own_rate, one))
     )
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(20,8)"))
-    jpy = _first(F.col("jpy_amount").try_cast("decimal(20,4)"), yen(amount, multiplier), F.lit(0).cast("decimal(20,4)"))
+    jpy = (
+        F.when(F.col("jpy_amount").isNotNull(), F.col("jpy_amount").try_cast("decimal(20,4)"))
+        .when(multiplier.isNotNull(), yen(amount, multiplier))
+        .otherwise(F.lit(0).cast("decimal(20,4)"))
+    )
 
     def blank_null(c):
         return F.when(F.col(c) != "", F.col(c))
@@ -200,7 +203,7 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
         "category2_name": blank_null("category2"),
         "amount": amount,
         "currency": ccy,
-        "rate": rate.cast(RATE_TYPE),
+        "rate": rate.try_cast(RATE_TYPE),
         "jpy_amount": jpy.cast("decimal(20,4)"),
         "content": F.coalesce(F.col("content"), F.lit("")),
         "memo": F.coalesce(F.col("memo"), F.lit("")),

@@ -138,6 +138,29 @@ def month_end_rates(quotes: DataFrame, as_of: dt.date | Column | None = None, di
     return month_end_of_daily(daily, as_of)
 
 
+def snapshot_month_end_rates(snapshots: DataFrame, month: dt.date, as_of: dt.date | None = None) -> DataFrame:
+    """Yen per unit at the end of ``month`` from whole EUR-based replies: (currency, month_start, rate).
+
+    The target day is the month's last or, while that lies after ``as_of``,
+    the last day of the month before.  A currency takes the latest reply of the
+    target day's month, up to that day, that quotes both it and the yen.
+    Replies fetched after ``as_of`` are ignored.
+    """
+    target = add_months(month, 1) - dt.timedelta(days=1)
+    if as_of is not None and target > as_of:
+        target = month - dt.timedelta(days=1)
+    rows = snapshots.where(F.col("quote_date").between(F.lit(target.replace(day=1)), F.lit(target)))
+    if as_of is not None:
+        rows = rows.where(utc_day(F.col("fetched_at")) <= F.lit(as_of))
+    valid = F.filter("rates", lambda q: is_valid_quote(q["value"]))
+    yen = F.array_max(F.transform(F.filter(valid, lambda q: q["currency"] == "JPY"), lambda q: q["value"]))
+    quoted = rows.select("quote_date", "fetched_at", "snapshot_id", yen.alias("_yen"), F.explode(valid).alias("q"))
+    quoted = quoted.where(F.col("_yen").isNotNull() & (F.col("q.currency") != "JPY"))
+    latest = F.max_by(F.col("_yen") / F.col("q.value"), F.struct("quote_date", "fetched_at", "snapshot_id", "q.value"))
+    return quoted.groupBy("q.currency").agg(latest.alias("rate")).select(
+        "currency", F.lit(month).alias("month_start"), "rate")
+
+
 def crypto_monthly_average(ticks: DataFrame, full_last_day: bool = False) -> DataFrame:
     """Mean USD price per symbol and month.
 

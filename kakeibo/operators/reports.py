@@ -27,6 +27,7 @@ from kakeibo.functions.ledger import (
     sum_or_zero,
 )
 from kakeibo.operators.filters import dashboard_rows, detail_rows, in_dates
+from kakeibo.session import materialize
 
 DASHBOARD_VIEWS = ["total", "corporate", "personal"]
 
@@ -82,10 +83,11 @@ def _view_flows_by_month(ledger: DataFrame, views=DASHBOARD_VIEWS, dashboard_fil
     """One row per trade month present in the ledger with each view's net flow.
 
     Every dated row is grouped (so the month range covers the whole ledger);
-    the dashboard filters act inside the sums.
+    the dashboard filters act inside the sums.  The few rows are saved, as the
+    reports read them several times and the ledger only once.
     """
     keep = ~is_transfer() & memo_kept() if dashboard_filter else F.lit(True)
-    return (
+    return materialize(
         ledger.where(F.col("trade_date").isNotNull())
         .groupBy(month_start(F.col("trade_date")).alias("m"))
         .agg(*[sum_or_zero(F.when(keep & in_view(v), signed_jpy())).alias(v) for v in views])

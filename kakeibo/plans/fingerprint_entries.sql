@@ -22,11 +22,11 @@ n AS (
         CASE WHEN flow IN ('IN', 'OUT', 'CF_IN', 'CF_OUT') THEN flow
              WHEN flow IN ('CF', 'CASHFLOW', 'キャッシュフロー') THEN 'CF_IN' END AS flow_type,
         category_name, category2_name,
-        CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+        CASE WHEN regexp_matches(amount_text, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$')
              THEN TRY_CAST(amount_text AS DECIMAL(20,8)) END AS amount,
         CASE WHEN letters IN ('JPY', 'YEN', 'JPN') THEN 'JPY' WHEN letters IN ('TWD', 'NTD') THEN 'TWD'
              WHEN letters IN ('BTC', 'WBTC', 'XBT') THEN 'BTC' ELSE nullif(letters, '') END AS currency,
-        CASE WHEN regexp_matches(rate_text, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$')
+        CASE WHEN regexp_matches(rate_text, '^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,3})?$')
              THEN TRY_CAST(rate_text AS DECIMAL(20,8)) END AS rate,
         content, memo,
         CASE WHEN seg IN ('corporate', '法人資産') THEN 'corporate' WHEN seg IN ('personal', '個人資産') THEN 'personal'
@@ -48,7 +48,7 @@ ok AS (
 ),
 priced AS (
     SELECT ok.*,
-        CASE WHEN rate > 0 THEN rate
+        CASE WHEN rate IS NOT NULL THEN rate
              WHEN currency = 'JPY' THEN CAST(1 AS DECIMAL(20,8))
              WHEN currency IN ('USDT', 'USDC') THEN (SELECT u FROM usd WHERE usd.month_start = ok.m)
              WHEN currency IN ('BTC', 'ETH') THEN

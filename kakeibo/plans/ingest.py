@@ -108,13 +108,19 @@ def run_commit_csv_import(spark: SparkSession, tables_dir: str, out_dir: str) ->
         F.count_if(F.col("change") == "updated").alias("updated"))
     write_ledger_by_month(new_ledger.drop("change"), f"{out_dir}/ledger")
     rejected = Observation("rejects")
-    S.quarantine_rejects(staging).observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(
+    M.import_rejects(staging, fx, crypto).observe(rejected, F.count(F.lit(1)).alias("rows")).write.mode(
         "overwrite").parquet(f"{out_dir}/rejects")
     empty_table(spark, "staging").write.mode("overwrite").parquet(f"{out_dir}/staging")
     return {"inserted": int(counts.get["inserted"]), "updated": int(counts.get["updated"]),
             "rejected": int(rejected.get["rows"])}
 
 
+def import_commit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows inserted, updated, repeated and rejected per source file by a commit of the staging inbox."""
+    staging, ledger, fx, crypto = _t(spark, tables_dir, "staging", "ledger", "fx_rates", "crypto_rates")
+    return M.import_commit_report(staging, ledger, fx, crypto)
+
+
 def ingest_staging_incrementally(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the incremental commit over the staging table as a stream and return the final ledger."""
     from kakeibo.streaming.jobs import ingest_staging_stream
@@ -213,6 +219,15 @@ def replay_patch_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.replay_patch_sequence(ledger, patches)
 
 
+def replay_patch_sequence_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each patched ledger row with the patch that made it; the stored row is version 0."""
+    versions = replay_patch_sequence(spark, tables_dir)
+    return versions.select(
+        "id", "version", "patch_id", F.when(F.col("version") > 0, F.col("applied")).alias("applied"), "trade_date",
+        "account_name", "flow_type", "category2_name", "amount", "currency", "rate", "jpy_amount", "content", "memo",
+        "segment")
+
+
 def revalue_ledger(spark: SparkSession, tables_dir: str, recalc: bool = True) -> DataFrame:
     ledger, fx, crypto = _t(spark, tables_dir, "ledger", "fx_rates", "crypto_rates")
     return P.revalue(ledger.select(*LEDGER_FIELDS), fx, crypto, recalc).select(*LEDGER_FIELDS)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kakeibo.functions.codes import PRICED_COINS
-from kakeibo.functions.dates import add_months
+from kakeibo.functions.codes import PRICED_COINS, STABLECOINS
+from kakeibo.functions.dates import add_months, utc_instant
 from kakeibo.operators import pricing as P
 from kakeibo.operators import rates as R
-from kakeibo.session import materialize
+from kakeibo.session import stored
 from kakeibo.sources import providers
-from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS, LEDGER_FIELDS
-from kakeibo.sources.tables import read_table
+from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS
+from kakeibo.sources.tables import read_optional, read_table, write_ledger_by_month
 
 # The 2025 backfill grid: currencies and inclusive month range.
 BACKFILL_CURRENCIES = ["USD", "EUR", "GBP", "IDR", "EGP", "AED", "TWD"]
@@ -130,7 +131,8 @@ def run_backfill_fx_rates(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
 
 def currency_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    master, ledger, fx, crypto = _t(spark, tables_dir, "currency_master", "ledger", "fx_rates", "crypto_rates")
+    ledger, fx, crypto = _t(spark, tables_dir, "ledger", "fx_rates", "crypto_rates")
+    master = read_optional(spark, tables_dir, "currency_master")
     return R.currency_universe(master, ledger, fx, crypto)
 
 
@@ -153,100 +155,122 @@ def rate_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the monthly sync ------------------------------------------------------------
 
-def sync_rates(fx_rates: DataFrame, crypto_rates: DataFrame, quotes: DataFrame, ticks: DataFrame,
-               master: DataFrame | None, ledger: DataFrame, as_of: dt.date | Column,
-               month: str | None = None) -> dict[str, DataFrame]:
-    """Refresh rates for ``month``, or the month before ``as_of`` and its month, then revalue.
-
-    Steps, all over the target months in one plan:
-    fiat month-end rates from EUR snapshots for fiat codes of the currency
-    universe (both rate columns, source 'month_end'); coin monthly means for
-    BTC and ETH; USDT/USDC pegged to USD; the ledger's rows in those months
-    revalued from the new tables.  A step without input for a month leaves
-    that month's rows as they were.  Returns the new ``fx_rates``,
-    ``crypto_rates``, ``ledger`` and a ``report`` of the upserted rates.
+def sync_rates(fx_rates: DataFrame, crypto_rates: DataFrame, snapshots: DataFrame, ticks: DataFrame,
+               master: DataFrame | None, ledger: DataFrame, months: list[dt.date],
+               as_of: dt.date | None = None) -> dict[str, DataFrame]:
+    """Refresh the rates of consecutive ``months`` as known on ``as_of``, then revalue their ledger rows.
+
+    Steps: fiat month-end rates from EUR replies for the fiat codes of the
+    currency universe (both rate columns, source 'month_end'); coin monthly
+    means for BTC and ETH; USDT and USDC pegged to USD; the ledger's rows of
+    those months revalued from the new tables.  A step without input for a month
+    leaves that month's rows as they were.
+
+    Returns the new ``fx_rates`` and ``crypto_rates``, ``ledger`` (only the rows
+    of the months, the ones to rewrite, with ``revalued``), a ``report`` of every
+    rate stored and the rows revalued, and ``too_large``: rates that do not fit
+    their column and were not stored.
     """
-    cut = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    if month is not None:
-        first = dt.date.fromisoformat(f"{month}-01")
-        targets = [F.lit(first)]
-    else:
-        this = F.trunc(cut, "month")
-        targets = [F.add_months(this, -1), this]
-    in_targets = F.col("month_start").isin(*targets)
-
-    universe = R.currency_universe(master, ledger, fx_rates, crypto_rates)
-    fiat_codes = universe.where(F.col("kind") == "fiat").select("currency")
-    # The refreshed rate tables are small (codes × months) and read by every
-    # later step, so each is written once and read back.
-    month_end = materialize(
-        R.month_end_rates(quotes, cut).where(in_targets).join(fiat_codes, "currency", "left_semi")
-        .select("currency", "month_start", R.to_rate(F.col("rate")).alias("rate_month_avg"),
-                R.to_rate(F.col("rate")).alias("rate_ttm"), F.lit("month_end").alias("source"))
-        .where(F.col("rate_month_avg").isNotNull())
-    )
-    new_fx = materialize(R.peg_stablecoins(R.upsert(fx_rates.select(*FX_RATE_FIELDS), month_end, R.FX_KEY)))
-    coin = materialize(
-        R.crypto_monthly_average(ticks.where(F.col("symbol").isin(PRICED_COINS))).where(in_targets)
-        .select("symbol", "month_start", R.to_rate(F.col("usd_month_avg")).alias("usd_month_avg"))
-        .where(F.col("usd_month_avg").isNotNull())
-    )
-    new_crypto = materialize(R.upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS), coin, R.CRYPTO_KEY))
-
-    dated = ledger.withColumn("month_start", F.trunc("trade_date", "month"))
-    touched = P.revalue(dated.where(in_targets).drop("month_start"), new_fx, new_crypto)
-    kept = dated.where(~F.coalesce(in_targets, F.lit(False))).drop("month_start")
-    new_ledger = kept.unionByName(touched.drop("revalued"))
-
-    report = (
-        month_end.select(F.lit("fiat_month_end").alias("step"), F.col("currency").alias("symbol"), "month_start",
-                         F.col("rate_month_avg").alias("rate"))
-        .unionByName(coin.select(F.lit("coin_month_mean").alias("step"), "symbol", "month_start",
-                                 F.col("usd_month_avg").alias("rate")))
-        .unionByName(new_fx.where(in_targets & (F.col("source") == "peg-USD")).select(
-            F.lit("stablecoin_peg").alias("step"), F.col("currency").alias("symbol"), "month_start",
-            F.col("rate_month_avg").alias("rate")))
-        .unionByName(touched.where("revalued").groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
-            F.count(F.lit(1)).cast("decimal(20,8)").alias("rate")).select(
-            F.lit("ledger_rows_revalued").alias("step"), F.lit(None).cast("string").alias("symbol"),
-            "month_start", "rate"))
-    )
-    return {"fx_rates": new_fx, "crypto_rates": new_crypto, "ledger": new_ledger, "report": report}
-
-
-def sync_monthly_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-                       month: str | None = None) -> DataFrame:
-    """The sync's report (step, symbol, month_start, rate; for revaluation the row count).
-
-    Without ``as_of`` the sync runs as of the day after the latest quote, so
-    its previous and current months are the latest the quotes cover.
+    spark = ledger.sparkSession
+    first, end = months[0], add_months(months[-1], 1)
+    synced = F.col("month_start").isin(months)
+    universe = stored(R.currency_universe(master, ledger, fx_rates, crypto_rates), "universe")
+
+    ends = reduce(DataFrame.unionByName, [R.snapshot_month_end_rates(snapshots, m, as_of) for m in months])
+    fiat = ends.join(universe.where("kind = 'fiat'"), "currency", "left_semi").select("currency", "month_start", "rate")
+    cut = min(end, as_of + dt.timedelta(days=1)) if as_of is not None else end
+    since, until = (utc_instant(dt.datetime.combine(day, dt.time())) for day in (first, cut))
+    coins = universe.where((F.col("kind") == "crypto") & F.col("currency").isin(PRICED_COINS))
+    means = R.crypto_monthly_average(ticks.where((F.col("ts") >= since) & (F.col("ts") < until)
+                                                 & F.col("symbol").isin(PRICED_COINS)))
+    means = means.select(F.col("symbol").alias("currency"), "month_start", F.col("usd_month_avg").alias("rate"))
+    found = fiat.withColumn("step", F.lit("fiat")).unionByName(
+        means.join(coins, "currency", "left_semi").withColumn("step", F.lit("crypto")))
+    found = stored(found.withColumn("stored", R.to_rate(F.col("rate"))), "synced-rates")
+    fits = found.where(F.col("stored").isNotNull())
+
+    fiat = fits.where("step = 'fiat'").select("currency", "month_start", F.col("stored").alias("rate_month_avg"),
+                                              F.col("stored").alias("rate_ttm"), F.lit("month_end").alias("source"))
+    coin = fits.where("step = 'crypto'").select(F.col("currency").alias("symbol"), "month_start",
+                                                F.col("stored").alias("usd_month_avg"))
+    month_fx = stored(R.peg_stablecoins(R.upsert(fx_rates.select(*FX_RATE_FIELDS).where(synced), fiat, R.FX_KEY)),
+                      "month-fx-rates")
+    month_crypto = stored(R.upsert(crypto_rates.select(*CRYPTO_RATE_FIELDS).where(synced), coin, R.CRYPTO_KEY),
+                          "month-crypto-rates")
+    rows = ledger.where((F.col("trade_date") >= F.lit(first)) & (F.col("trade_date") < F.lit(end)))
+    revalued = P.revalue(rows, month_fx, month_crypto)
+
+    usd_months = month_fx.where("currency = 'USD'").select("month_start")
+    pegs = month_fx.where(F.col("currency").isin(STABLECOINS)).join(usd_months, "month_start", "left_semi")
+    counts = revalued.where("revalued").groupBy(F.trunc("trade_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("rows_revalued"))
+    spine = spark.createDataFrame([(m,) for m in months], "month_start date")
+    rates = fits.select("month_start", "step", F.col("currency").alias("symbol"), F.col("stored").alias("rate")).unionByName(
+        pegs.select("month_start", F.lit("peg").alias("step"), F.col("currency").alias("symbol"),
+                    F.col("rate_month_avg").alias("rate")))
+    report = rates.select("month_start", "step", "symbol", F.col("rate").cast("double").alias("rate"),
+                          F.lit(None).cast("bigint").alias("rows_revalued")).unionByName(
+        spine.join(counts, "month_start", "left").select(
+            "month_start", F.lit("revalue").alias("step"), F.lit("").alias("symbol"),
+            F.lit(None).cast("double").alias("rate"), F.coalesce("rows_revalued", F.lit(0)).alias("rows_revalued")))
+    return {
+        "fx_rates": fx_rates.select(*FX_RATE_FIELDS).where(~synced).unionByName(month_fx),
+        "crypto_rates": crypto_rates.select(*CRYPTO_RATE_FIELDS).where(~synced).unionByName(month_crypto),
+        "ledger": revalued, "report": report,
+        "too_large": found.where(F.col("stored").isNull()).select("month_start", "step", F.col("currency").alias("symbol"), "rate"),
+    }
+
+
+def previous_and_current_month(as_of: dt.date) -> list[dt.date]:
+    """The first days of the months a daily sync refreshes for ``as_of``."""
+    return [add_months(as_of, -1), add_months(as_of, 0)]
+
+
+def _synced(spark: SparkSession, tables_dir: str, months: list[dt.date], as_of: dt.date | None,
+            registry: bool = True) -> dict[str, DataFrame]:
+    fx, crypto, snapshots, ticks, ledger = _t(
+        spark, tables_dir, "fx_rates", "crypto_rates", "eur_snapshots", "crypto_ticks", "ledger")
+    master = read_optional(spark, tables_dir, "currency_master") if registry else None
+    return sync_rates(fx, crypto, snapshots, ticks, master, ledger, months, as_of)
+
+
+def sync_monthly_rates(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """What a sync stores for the previous and the current month, by step.
+
+    Without ``as_of`` it runs as of the day of the latest snapshot.
     """
-    fx, crypto, quotes, ticks, master, ledger = _t(
-        spark, tables_dir, "fx_rates", "crypto_rates", "fx_quotes", "crypto_ticks", "currency_master", "ledger")
     if as_of is None:
-        latest = quotes.agg(F.max("quote_date")).first()[0]
-        as_of = latest + dt.timedelta(days=1) if latest is not None else None
-    cut = as_of if as_of is not None else F.current_date()
-    return sync_rates(fx, crypto, quotes, ticks, master, ledger.select(*LEDGER_FIELDS), cut, month)["report"]
+        (snapshots,) = _t(spark, tables_dir, "eur_snapshots")
+        as_of = snapshots.agg(F.max("quote_date")).first()[0] or dt.date.today()
+    return _synced(spark, tables_dir, previous_and_current_month(as_of), as_of)["report"]
 
 
-def run_sync_monthly_rates(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date,
+def sync_monthly_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sync's report as of a day in the middle of a month."""
+    return sync_monthly_rates(spark, tables_dir, MID_MONTH_AS_OF)
+
+
+def sync_chosen_month(spark: SparkSession, tables_dir: str, month: str = "2025-07") -> DataFrame:
+    """One past month's ledger rows after syncing its rates, without a currency registry."""
+    rows = _synced(spark, tables_dir, [dt.date.fromisoformat(f"{month}-01")], None, registry=False)["ledger"]
+    return rows.select("id", "currency", "rate", "jpy_amount")
+
+
+def run_sync_monthly_rates(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.date | None = None,
                            month: str | None = None) -> DataFrame:
-    """Write the synced fx_rates, crypto_rates and ledger under ``out_dir``; return the written report."""
-    fx, crypto, quotes, ticks, master, ledger = _t(
-        spark, tables_dir, "fx_rates", "crypto_rates", "fx_quotes", "crypto_ticks", "currency_master", "ledger")
-    out = sync_rates(fx, crypto, quotes, ticks, master, ledger, as_of, month)
-    for name in ("fx_rates", "crypto_rates", "ledger", "report"):
+    """Sync ``month``, or the previous and current month of ``as_of``; return the written report.
+
+    Writes the whole new rate tables, the report, the rates too large to store,
+    and the ledger rows of the synced months only, partitioned by month.
+    """
+    months = [dt.date.fromisoformat(f"{month}-01")] if month else previous_and_current_month(as_of)
+    out = _synced(spark, tables_dir, months, as_of)
+    write_ledger_by_month(out["ledger"], f"{out_dir}/ledger")
+    for name in ("fx_rates", "crypto_rates", "report", "too_large"):
         out[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return spark.read.parquet(f"{out_dir}/report")
 
 
-def previous_and_current_month(as_of: dt.date) -> list[str]:
-    """The months a daily sync refreshes for ``as_of``."""
-    this = dt.date(as_of.year, as_of.month, 1)
-    return [add_months(this, -1).strftime("%Y-%m"), this.strftime("%Y-%m")]
-
-
 def run_upsert_fx_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
     """Write fx_rates with the monthly means upserted to ``out_dir``/fx_rates; return its row count."""
     return _write_counted(upsert_fx_rates(spark, tables_dir), f"{out_dir}/fx_rates")

@@ -59,6 +59,10 @@ SCHEMAS: dict[str, StructType] = {
     "fx_quotes": _schema(
         ("quote_date", D), ("base", S), ("currency", S), ("value", DBL), ("feed", S), ("fetched_at", TS),
     ),
+    "eur_snapshots": _schema(
+        ("snapshot_id", L), ("quote_date", D), ("fetched_at", TS),
+        ("rates", ArrayType(_schema(("currency", S), ("value", DBL)))),
+    ),
     "provider_responses": _schema(
         ("response_id", L), ("feed", S), ("base", S), ("symbols", S), ("coin", S), ("range_start", D),
         ("range_end", D), ("fetched_at", TS), ("status", I), ("body", S),

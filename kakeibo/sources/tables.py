@@ -7,6 +7,7 @@ missing optional column reads as NULL instead of changing the plan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -24,6 +25,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
+    """Scan one table, or None when the folder has no such table."""
+    try:
+        return read_table(spark, tables_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan a table stored at an explicit path with the declared schema of ``name``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -28,7 +28,7 @@ def test_csv_number_cleaning(spark):
 def test_plain_decimal_rejects_non_plain_forms(spark):
     values = ["1,000", "¥500", "abc", "0", "-5", "NaN", "Infinity", "1e3", " 42.5 ", "", None, ".5", "+3"]
     got = one_column(spark, values, plain_decimal)
-    assert got == [None, None, None, D(0), D(-5), None, None, None, D("42.5"), None, None, D("0.5"), D(3)]
+    assert got == [None, None, None, D(0), D(-5), None, None, D(1000), D("42.5"), None, None, D("0.5"), D(3)]
 
 
 def test_decimal_text(spark):

@@ -148,3 +148,15 @@ def test_patch_job_keeps_load_times(spark, data_root, scratch):
     ingest.run_patch_ledger(spark, tables, f"{scratch}/patched")
     before, after = read_table(spark, tables, "ledger"), read_ledger_by_month(spark, f"{scratch}/patched/ledger")
     assert before.select("id", "created").exceptAll(after.select("id", "created")).count() == 0
+
+
+def test_csv_files_of_different_layouts_lie_in_one_folder(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write('date,account,amount,Currency\n2025-07-01,"A, ""x""",5,USD\n')
+    with open(f"{scratch}/in/b.csv", "w") as f:
+        f.write("金額,通貨,日付,口座・ウォレット名,メモ\n7,円,2025-07-02,B\n\n8,円,2025-07-03,C,m\n")
+    rows = conform_uploads(read_csv_uploads(spark, f"{scratch}/in")).orderBy("source_file", "row_num").collect()
+    assert [(r.source_file, r.row_num, r.trade_date, r.account_name, int(r.amount), r.currency, r.memo) for r in rows] == [
+        ("a.csv", 1, "2025-07-01", 'A, "x"', 5, "USD", None), ("b.csv", 1, "2025-07-02", "B", 7, "円", None),
+        ("b.csv", 2, "2025-07-03", "C", 8, "円", "m")]

@@ -72,7 +72,7 @@ def test_validate_entries_first_error(spark):
     ])
     got = {r.item_no: r for r in E.validate_entries(es).collect()}
     assert [got[i].error for i in range(1, 10)] == [None, "trade_date", "account_name", "flow_type", "amount",
-                                                    "currency", None, "amount", None]
+                                                    "currency", None, None, None]
     assert (got[7].flow_type, got[7].segment) == ("CF_IN", "corporate_invest")
     assert (got[9].category_name, got[9].category2_name) == ("食費", None)
 
@@ -86,7 +86,7 @@ def test_manual_fingerprint_example_and_pricing(spark):
     assert (got[1].rate, got[1].jpy_amount) == (D(150), D(15000))
     assert got[2].error == "rate"
     assert (got[3].currency, got[3].rate, got[3].jpy_amount) == ("BTC", D(300), D(150))
-    assert (got[4].rate, got[5].rate) == (D(1), D(2))
+    assert (got[4].error, got[4].rate, got[5].rate) == ("rate", None, D(2))  # a supplied 0 is not replaced
 
 
 def test_insert_manual_entries_statuses(spark):
@@ -183,3 +183,25 @@ def test_strict_validation_and_name_transfers(spark):
     ledger = frame(spark, "ledger", [dict(id=1, category_id=1), dict(id=2, category_id=2), dict(id=3)])
     cats = frame(spark, "categories", [dict(id=1, category_name="資金移動"), dict(id=2, category_name="食費")])
     assert sorted(r.id for r in M.with_category_names(ledger, cats, drop_transfers=True).collect()) == [2, 3]
+
+
+def test_coin_values_use_the_unrounded_rate_and_large_ones_are_rejects(spark):
+    fx, crypto = rates(spark, fx=[("USD", "2025-07-01", "150.12345678")], crypto=[("BTC", "2025-07-01", "100000.12345678")])
+    staging = frame(spark, "staging", [staged(1, "BTC", "12345.678"), staged(2, "JPY", "100000000000", rate="10000000")])
+    got = {r.currency: r for r in P.price_csv_rows(staging, fx, crypto).collect()}
+    coin = D("100000.12345678") * D("150.12345678")
+    assert got["BTC"].rate == coin.quantize(D("1e-8"), "ROUND_HALF_UP")
+    assert got["BTC"].jpy_amount == (D("12345.678") * coin).quantize(D("1e-4"), "ROUND_HALF_UP")
+    assert got["JPY"].jpy_amount is None
+    assert [(r.row_num, r.reason) for r in M.import_rejects(staging, fx, crypto).collect()] == [(2, "value_too_large")]
+    row = M.import_commit_report(staging, frame(spark, "ledger", []), fx, crypto).first()
+    assert (row.staged, row.inserted, row.updated, row.repeated, row.rejected) == (2, 1, 0, 0, 1)
+
+
+def test_patches_with_unreadable_values_change_nothing(spark):
+    ledger = frame(spark, "ledger", [ledger_row(1, "2025-07-01", "A", "IN", 300, "corporate", amount=100, rate=3)])
+    # Made-up edits, each with one value that cannot be read.
+    patches = frame(spark, "patches", [patch(1, 1, 1, trade_date="2025-02-30", memo="x"), patch(2, 1, 2, amount="many")])
+    for extended in (False, True):
+        assert M.apply_patches(ledger, patches, extended).collect() == ledger.collect()
+    assert {r.problem for r in M.patch_report(patches, ledger).collect()} == {"empty"}

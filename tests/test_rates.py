@@ -147,25 +147,59 @@ def test_rate_matrix_and_table(spark):
     assert table[("2025-02", "BTC")] == 302.0 and table[("2025-02", "ETH")] is None and len(table) == 36
 
 
+def snapshot(i, day, *rates, fetched=None):
+    at = dt.datetime.combine(fetched or d(day), dt.time(12))
+    return dict(snapshot_id=i, quote_date=d(day), fetched_at=at, rates=list(rates))
+
+
 def test_sync_refreshes_previous_and_current_month(spark):
     fx = frame(spark, "fx_rates", [dict(currency="USD", month_start=d("2024-12-01"), rate_month_avg=D(1),
                                         rate_ttm=D(1), source="old")])
     crypto = frame(spark, "crypto_rates", [])
-    quotes = frame(spark, "fx_quotes", [
-        quote("2024-12-31", "JPY", 165.0, base="EUR", feed="snapshot_eur"),
-        quote("2024-12-31", "USD", 1.1, base="EUR", feed="snapshot_eur")])
-    ticks = frame(spark, "crypto_ticks", [dict(symbol="BTC", ts=dt.datetime(2025, 1, 5), price=4.0)])
+    snapshots = frame(spark, "eur_snapshots", [
+        snapshot(1, "2024-12-30", ("JPY", 165.0), ("USD", 1.0)),
+        snapshot(2, "2024-12-31", ("JPY", 165.0), ("USD", 1.1), ("USD", -1.0)),
+        snapshot(3, "2024-12-31", ("USD", 1.3)),  # no yen: the reply before it counts
+        snapshot(4, "2024-12-31", ("JPY", 1.0), ("USD", 1.0), fetched=d("2025-01-11"))])  # fetched too late
+    ticks = frame(spark, "crypto_ticks", [dict(symbol="BTC", ts=dt.datetime(2025, 1, 5), price=4.0),
+                                          dict(symbol="BTC", ts=dt.datetime(2025, 1, 11), price=9.0)])
     ledger = frame(spark, "ledger", [
         dict(id=1, trade_date=d("2024-12-05"), currency="USDT", amount=D(2), rate=None, jpy_amount=D(0)),
-        dict(id=2, trade_date=d("2023-01-05"), currency="USD", amount=D(2), rate=D(5), jpy_amount=D(10))])
-    out = plans.sync_rates(fx, crypto, quotes, ticks, None, ledger, dt.date(2025, 1, 10))
+        dict(id=2, trade_date=d("2023-01-05"), currency="USD", amount=D(2), rate=D(5), jpy_amount=D(10)),
+        dict(id=3, trade_date=d("2023-01-05"), currency="BTC", amount=D(2), rate=D(5), jpy_amount=D(10))])
+    months = plans.previous_and_current_month(dt.date(2025, 1, 10))
+    assert months == [d("2024-12-01"), d("2025-01-01")]
+    out = plans.sync_rates(fx, crypto, snapshots, ticks, None, ledger, months, dt.date(2025, 1, 10))
     fx_rows = {(r.currency, r.month_start): (r.rate_month_avg, r.source) for r in out["fx_rates"].collect()}
     assert fx_rows[("USD", d("2024-12-01"))] == (D(150), "month_end")
     assert fx_rows[("USDT", d("2024-12-01"))] == (D(150), "peg-USD")
     assert [(r.symbol, r.usd_month_avg) for r in out["crypto_rates"].collect()] == [("BTC", D(4))]
-    led = {r.id: (r.rate, r.jpy_amount) for r in out["ledger"].collect()}
-    assert led == {1: (D(150), D(300)), 2: (D(5), D(10))}
-    assert plans.previous_and_current_month(dt.date(2025, 1, 10)) == ["2024-12", "2025-01"]
+    assert {r.id: (r.rate, r.jpy_amount) for r in out["ledger"].collect()} == {1: (D(150), D(300))}
+    report = {(str(r.month_start)[:7], r.step, r.symbol): r.rate if r.step != "revalue" else r.rows_revalued
+              for r in out["report"].collect()}
+    january = {("2025-01", "fiat", "USD"): 150.0, ("2025-01", "crypto", "BTC"): 4.0, ("2025-01", "peg", "USDT"): 150.0,
+               ("2025-01", "peg", "USDC"): 150.0, ("2025-01", "revalue", ""): 0}
+    december = {("2024-12", "fiat", "USD"): 150.0, ("2024-12", "peg", "USDT"): 150.0, ("2024-12", "peg", "USDC"): 150.0,
+                ("2024-12", "revalue", ""): 1}
+    assert report == january | december
+
+
+def test_replies_lose_only_their_broken_parts(spark):
+    # Bodies made up for this test, several of them deliberately broken.
+    series = '{"rates":{"2025-07-01":"down","2025-07-02":{"USD":0.5,"EUR":"NaN","GBP":"2d"}}}'
+    bodies = [("timeseries", series), ("historical", '{"rates":{"USD":1}} trailing'), ("convert", '{"result":"Infinity"}'),
+              ("historical", '{"rates":{"USD":-2,"EUR":null}}'), ("historical", ""),
+              ("coin_chart", '{"prices":[[1751328000000.0,5.0],[1751328000000,"NaN"],[1],7,[1751328000001,6]]}')]
+    replies = frame(spark, "provider_responses", [
+        dict(response_id=i, feed=feed, base="JPY", symbols="USD", coin="bitcoin", range_start=d("2025-07-03"), status=200,
+             body=body) for i, (feed, body) in enumerate(bodies)])
+    quotes = {(r.response_id, r.quote_date, r.currency, r.value) for r in providers.land_fx_quotes(replies).collect()}
+    assert quotes == {(0, d("2025-07-02"), "USD", 0.5), (3, d("2025-07-03"), "USD", -2.0)}
+    ticks = providers.land_crypto_ticks(replies).orderBy("price").collect()
+    assert [(r.symbol, r.ts, r.price) for r in ticks] == [
+        ("BTC", dt.datetime(2025, 7, 1), 5.0), ("BTC", dt.datetime(2025, 7, 1, microsecond=1000), 6.0)]
+    failed = {r.feed: (r.responses, r.failed) for r in providers.provider_failure_report(replies).collect()}
+    assert failed == {"timeseries": (1, 0), "historical": (3, 2), "convert": (1, 1), "coin_chart": (1, 0)}
 
 
 def test_rate_options(spark):
