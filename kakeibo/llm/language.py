@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kakeibo.llm.storage import free_name, saved
@@ -64,22 +64,34 @@ class TextModel:
 
 
 def train_text_model(docs: DataFrame, text_col: str, label: Column, rows: int) -> TextModel:
-    """Fit the text model on ``rows`` labelled texts at most, chosen by hash."""
+    """Fit the text model on ``rows`` different labelled texts at most, chosen by hash.
+
+    The languages take turns, so a rare one is there with as many texts as a
+    common one, or with all it has.  Only hashes are compared to choose them: the
+    smallest in each of ``rows`` slots per language, of which equal texts fill one.
+    """
     labelled = docs.select(F.col(text_col).alias("text"), label.alias("label")).where("label is not null and length(text) > 0")
-    sample = labelled.orderBy(F.xxhash64("text"), "label").limit(rows).collect()
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    chosen = labelled.groupBy("label", F.pmod("hash", F.lit(rows)).alias("slot")).agg(F.min("hash").alias("hash"))
+    chosen = chosen.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
+    chosen = chosen.orderBy("turn", "hash", "label").limit(rows).select("label", "hash")
+    sample = labelled.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.first("text").alias("text")).collect()
     return TextModel([r["text"] for r in sample], [r["label"] for r in sample])
 
 
 def _leaning_priors(counts: DataFrame, levels: list[str], languages: int) -> DataFrame:
     """P(language | host) for every host: each level's counts lean on the next wider level's estimate."""
-    total = lambda frame, keys: frame.groupBy(*keys).agg(*(F.sum(f"n{i}").alias(f"n{i}") for i in range(languages)))
-    wide = total(counts, []).select(F.array(*(F.expr(f"(coalesce(n{i}, 0) + 1) / ({' + '.join(f'coalesce(n{j}, 0)' for j in range(languages))} + {languages})") for i in range(languages))).alias("prior"))
+    names = [f"n{i}" for i in range(languages)]
+
+    def total(keys: list[str]) -> DataFrame:
+        sums = counts.groupBy(*keys).agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in (*names, "size")))
+        return sums.select(*keys, F.array(*names).alias("n"), "size")
+
+    wide = total([]).select(F.expr(f"transform(n, x -> (x + 1) / (size + {languages}))").alias("prior"))
     for depth in range(1, len(levels) + 1):
         keys = levels[:depth]
-        own = total(counts, keys)
-        own = own.join(F.broadcast(wide)) if depth == 1 else own.join(wide, keys[:-1])
-        size = " + ".join(f"n{i}" for i in range(languages))
-        wide = own.select(*keys, F.array(*(F.expr(f"(n{i} + {LEAN} * prior[{i}]) / ({size} + {LEAN})") for i in range(languages))).alias("prior"))
+        own = total(keys).join(F.broadcast(wide)) if depth == 1 else total(keys).join(wide, keys[:-1])
+        wide = own.select(*keys, F.expr(f"zip_with(n, prior, (x, p) -> (x + {LEAN} * p) / (size + {LEAN}))").alias("prior"))
     return wide
 
 
@@ -97,7 +109,7 @@ def identify_language(
     Three kinds of evidence are multiplied by Bayes' rule:
 
     - the text: a model of hashed letter triples, fitted on ``training_rows``
-      texts with a declared language at most;
+      texts at most, dealt evenly over all declared languages;
     - ``declared``, the language that the markup or metadata names: how often
       texts of each language are declared so, counted over all rows;
     - ``host``, a host name or any other source name: the languages of the
@@ -131,7 +143,7 @@ def identify_language(
     parts = F.split("host", r"\.")
     levels = {"suffix": F.element_at(parts, -1), "domain": F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), ".")}
     each = [F.sum(F.when(F.col("best") == i, F.col("count")).otherwise(0)).alias(f"n{i}") for i in range(size)]
-    hosts = _leaning_priors(seen.where("host is not null").withColumns(levels).groupBy("suffix", "domain", "host").agg(*each), ["suffix", "domain", "host"], size)
+    hosts = _leaning_priors(seen.where("host is not null").withColumns(levels).groupBy("suffix", "domain", "host").agg(*each, F.sum("count").alias("size")), ["suffix", "domain", "host"], size)
     key, prior = free_name(docs, "_host"), free_name(docs, "_prior")
     hosts = saved(hosts.select(F.col("host").alias(key), F.col("prior").alias(prior)), "language-hosts")
 

@@ -34,6 +34,15 @@ def test_language(spark):
     assert not identify_language(docs.limit(0), declared=F.col("lang")).count()
 
 
+def test_rare_languages_are_learned(spark):
+    finnish = "vanha talo ja puutarha ovat hyvin kauniita ja vihreitä "
+    rows = [(i, f"{(ENGLISH, GERMAN)[i % 2] * 3}{i}", ("en", "de")[i % 2], None, 0) for i in range(400)]
+    rows += [(1000 + i, ENGLISH * 5, "en", None, 0) for i in range(400)] + [(2000 + i, f"{finnish * 3}{i}", "fi", None, 0) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.language for r in identify_language(docs, declared=F.col("lang"), training_rows=9).collect()}
+    assert found == {i: lang for i, _, lang, *_ in rows}
+
+
 def test_mixing_meets_the_targets_and_repeats_itself(spark):
     rows = [(i, "x" * 50, None, "large" if i % 4 else "small", 7) for i in range(8000)] + [(9000, None, None, None, 0), (9001, "y", None, "unwanted", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
