@@ -20,6 +20,23 @@ LEAN = 20.0
 BELOW_USUAL = 3.0
 #: Shorter texts are too uneven for that; a single key or address would decide.
 JUDGED = 200
+#: Three-letter codes of languages that have a two-letter code as well; those after them name no language.
+SHORT_CODES = dict(pair.split(":") for pair in """
+    aar:aa abk:ab afr:af aka:ak alb:sq amh:am ara:ar arg:an arm:hy asm:as ava:av ave:ae aym:ay aze:az bak:ba bam:bm
+    baq:eu bel:be ben:bn bih:bh bis:bi bod:bo bos:bs bre:br bul:bg bur:my cat:ca ces:cs cha:ch che:ce chi:zh chu:cu
+    chv:cv cor:kw cos:co cre:cr cym:cy cze:cs dan:da deu:de div:dv dut:nl dzo:dz ell:el eng:en epo:eo est:et eus:eu
+    ewe:ee fao:fo fas:fa fij:fj fin:fi fra:fr fre:fr fry:fy ful:ff geo:ka ger:de gla:gd gle:ga glg:gl glv:gv gre:el
+    grn:gn guj:gu hat:ht hau:ha heb:he her:hz hin:hi hmo:ho hrv:hr hun:hu hye:hy ibo:ig ice:is ido:io iii:ii iku:iu
+    ile:ie ina:ia ind:id ipk:ik isl:is ita:it jav:jv jpn:ja kal:kl kan:kn kas:ks kat:ka kau:kr kaz:kk khm:km kik:ki
+    kin:rw kir:ky kom:kv kon:kg kor:ko kua:kj kur:ku lao:lo lat:la lav:lv lim:li lin:ln lit:lt ltz:lb lub:lu lug:lg
+    mac:mk mah:mh mal:ml mao:mi mar:mr may:ms mkd:mk mlg:mg mlt:mt mon:mn mri:mi msa:ms mya:my nau:na nav:nv nbl:nr
+    nde:nd ndo:ng nep:ne nld:nl nno:nn nob:nb nor:no nya:ny oci:oc oji:oj ori:or orm:om oss:os pan:pa per:fa pli:pi
+    pol:pl por:pt pus:ps que:qu roh:rm ron:ro rum:ro run:rn rus:ru sag:sg san:sa sin:si slk:sk slo:sk slv:sl sme:se
+    smo:sm sna:sn snd:sd som:so sot:st spa:es sqi:sq srd:sc srp:sr ssw:ss sun:su swa:sw swe:sv tah:ty tam:ta tat:tt
+    tel:te tgk:tg tgl:tl tha:th tib:bo tir:ti ton:to tsn:tn tso:ts tuk:tk tur:tr twi:tw uig:ug ukr:uk urd:ur uzb:uz
+    ven:ve vie:vi vol:vo wel:cy wln:wa wol:wo xho:xh yid:yi yor:yo zha:za zho:zh zul:zu
+    mis: mul: und: zxx:
+""".split())
 
 _FOLDED = np.arange(256, dtype=np.uint8)  # ASCII letters in lower case; digits, signs and controls are spaces
 _FOLDED[:128] = [ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(128)]
@@ -63,6 +80,16 @@ class TextModel:
         return scores, sizes
 
 
+def primary_language(tag: Column) -> Column:
+    """The language of a tag such as ``pt-BR`` or ``fil_PH``: all before the first hyphen or underscore.
+
+    Languages with codes of two and of three letters get the shorter one, so ``eng`` is ``en``.
+    """
+    first = F.lower(F.trim(F.substring_index(F.translate(tag, "_", "-"), "-", 1)))
+    short = F.create_map(*(F.lit(code) for pair in SHORT_CODES.items() for code in pair))
+    return F.coalesce(F.try_element_at(short, first), first)
+
+
 def train_text_model(docs: DataFrame, text_col: str, label: Column, rows: int) -> TextModel:
     """Fit the text model on ``rows`` different labelled texts at most, chosen by hash.
 
@@ -124,7 +151,7 @@ def identify_language(
     columns of the three names are replaced.
     """
     added = ["language", "language_confidence", "language_accepted"]
-    named = F.lower(F.left(F.trim(declared), F.lit(2))) if declared is not None else F.lit(None).cast("string")
+    named = primary_language(declared) if declared is not None else F.lit(None).cast("string")
     place = F.lower(F.trim(host)) if host is not None else F.lit(None).cast("string")
     model = train_text_model(docs, text_col, F.nullif(named, F.lit("")), training_rows)
     if not model.languages:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kakeibo.llm import html_blocks, personal_data, zip_archive
-from kakeibo.llm.language import identify_language
+from kakeibo.llm.language import identify_language, primary_language
 from kakeibo.llm.mixing import mix_sources
 from kakeibo.llm.packing import best_fit, pack_documents
 
@@ -43,6 +43,16 @@ def test_rare_languages_are_learned(spark):
     assert found == {i: lang for i, _, lang, *_ in rows}
 
 
+def test_declared_languages_keep_their_whole_code(spark):
+    filipino, finnish = "ang bahay at ang hardin ay napakaluma at luntian ", "vanha talo ja puutarha ovat hyvin kauniita ja vihreitä "
+    rows = [(i, (filipino, finnish)[i % 2] * (1 + i % 5), ("fil-PH", "fi")[i % 2], None, 0) for i in range(20)]
+    found = identify_language(spark.createDataFrame(rows, SCHEMA), declared=F.col("lang")).collect()
+    assert {(r.lang, r.language) for r in found} == {("fil-PH", "fil"), ("fi", "fi")}
+    tags = {"kok": "kok", "KO_kr": "ko", " eng ": "en", "ger-AT": "de", "zh-Hant-TW": "zh", "und": "", None: None}
+    read = spark.createDataFrame([(t,) for t in tags], "tag string").select("tag", primary_language(F.col("tag")).alias("code"))
+    assert dict(read.collect()) == tags
+
+
 def test_mixing_meets_the_targets_and_repeats_itself(spark):
     rows = [(i, "x" * 50, None, "large" if i % 4 else "small", 7) for i in range(8000)] + [(9000, None, None, None, 0), (9001, "y", None, "unwanted", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
