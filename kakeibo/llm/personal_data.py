@@ -25,7 +25,11 @@ _PATTERNS = {
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-_TELLING = re.compile(r"[0-9@]|[\[(]at[\])]")
+#: The rest of an address in words, such as "jane at example dot com", in English, Spanish, French and German.
+_IN_WORDS = "|".join(
+    rf" (?:{dot} [\w-]+ )*{at} [\w-]+(?: {dot} [\w-]+)+" for at, dot in (("at", "(?:dot|punkt)"), ("arroba", "punto"), ("arobase", "point"))
+)
+_TELLING = re.compile(rf"[0-9@]|[\[(]at[\])]|(?i:{_IN_WORDS})")
 _SPACE = re.compile(r"\s")
 _DIGIT = re.compile(r"[0-9]")
 
@@ -53,6 +57,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 def telling_runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """Runs of neighbouring words that hold a digit or an at sign, each with the word before it.
 
+    An address in words ("jane at example dot com") counts as one such word.
     Other words are never personal to the model, so its best labels for a text
     are those of these runs, each decoded by itself.
     """
@@ -62,6 +67,7 @@ def telling_runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
         start = found.start()
         while start > at and not text[start - 1].isspace():
             start -= 1
+        start += text[start] == " "
         stop = _SPACE.search(text, found.end())
         end = stop.start() if stop else len(text)
         if run and text[run[-1][1] : start].strip():
@@ -81,16 +87,21 @@ def _shape(word: str) -> str:
 
 
 def word_features(lead: str, words: list[str]) -> list[list[int]]:
-    """Hashed features of each word: its shape, its neighbours' shapes, its digits, and the run's leading word."""
+    """Hashed features of each word: its shape, its neighbours' shapes, its digits, and the run's leading word.
+
+    Of an address in words, its first and last word stand for its shape and ends.
+    """
     shapes = [_shape(w) for w in words]
     brief = [re.sub(r"(.)\1+", r"\1", s) for s in shapes]
     total = sum(s.count("9") for s in shapes)
     rows = []
     for i, shape in enumerate(shapes):
+        parts = words[i].lower().strip(".,;:!?").split(" ")
+        whole, ends = (f"{parts[0]} ", f"{parts[-1]} ") if len(parts) > 1 else (shape, shape[0] + shape[-1])
         names = (
-            "bias", f"s {shape}", f"b {brief[i]}", f"n {shape.count('9')}", f"t {min(total, 30)}", f"w {len(words)} {i}",
+            "bias", f"s {whole}", f"b {brief[i]}", f"n {shape.count('9')}", f"t {min(total, 30)}", f"w {len(words)} {i}",
             f"< {shapes[i - 1] if i else '^'}", f"> {shapes[i + 1] if i + 1 < len(shapes) else '$'}", f"l {lead}", f"l {lead} {i > 0}",
-            f"e {shape[0]}{shape[-1]}", f"a {'@' in shape or '(xx)' in shape or '[xx]' in shape}",
+            f"e {ends}", f"a {'@' in shape or '(xx)' in shape or '[xx]' in shape}",
         )
         rows.append([zlib.crc32(n.encode()) % FEATURES for n in names])
     return rows

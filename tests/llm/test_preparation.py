@@ -149,6 +149,9 @@ def test_wide_zip_directories(tmp_path):
     ("ring +1 (555) 010-6633 now", ["phone:5:22"]),
     ("Tel. 030 5550 1234 werktags", ["phone:5:18"]),
     ("In 2019 there were 45 people", []),
+    ("Please send it to jane at example dot com, or to Kim dot Roe at mail dot example dot org.", ["email:18:41", "email:49:88"]),
+    ("jane at example dot com", ["email:0:23"]),
+    ("They looked at the dot on the wall; find us at example dot com", []),
 ])
 def test_personal_data(spark, text, kinds):
     rows = [(1, text), (2, None), (3, "")]
