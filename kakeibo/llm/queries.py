@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kakeibo.llm import content_sort, html_blocks, language, line_join, mixing, ngram_join, packing, personal_data, projections, zip_archive
+from kakeibo.llm import (
+    content_sort, html_blocks, language, licences, line_join, middle_filling, mixing, ngram_join, packing, personal_data, projections,
+    ranked_search, zip_archive,
+)
 from kakeibo.session import scratch_dir
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names.
@@ -87,3 +90,29 @@ def personal_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier line with two edits at most."""
     return line_join.repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def filled_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half of the documents with a part of each moved to its end, for learning to fill in a middle."""
+    made = middle_filling.fill_in_middle(table(spark, tables_dir, "documents"))
+    return middle_filling.with_digests(made)
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of each document: how many, where, which licences, and how strict they are."""
+    found = licences.licence_notices(table(spark, tables_dir, "documents"))
+    base = F.filter("notices", lambda notice: notice["base"])
+    words = F.transform(base, lambda notice: notice["word"])
+
+    def labels(of: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda notice: notice["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels(base).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.col("strictness").alias("score"))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return ranked_search.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
