@@ -21,10 +21,10 @@ from kakeibo.operators import staging as S
 from kakeibo.session import scratch_dir
 from kakeibo.sources.schemas import LEDGER_FIELDS
 from kakeibo.sources.tables import (
+    add_to_ledger_by_month,
     empty_table,
     read_ledger_by_month,
     read_table,
-    with_month_start,
     write_ledger_by_month,
 )
 from kakeibo.sources.uploads import conform_uploads
@@ -181,13 +181,9 @@ def run_insert_manual_entries(spark: SparkSession, tables_dir: str, out_dir: str
     entries, fx, crypto = _t(spark, tables_dir, "entries", "fx_rates", "crypto_rates")
     ledger = read_ledger_by_month(spark, ledger_path) if ledger_path else read_table(spark, tables_dir, "ledger")
     status, created = M.insert_manual_entries(entries, ledger, fx, crypto)
-    # Statuses are written first: they pin the new ids before the ledger they were taken from changes.
     status.write.mode("overwrite").parquet(f"{out_dir}/status")
     if ledger_path:
-        staged = f"{out_dir}/created"
-        created.write.mode("overwrite").parquet(staged)
-        (with_month_start(spark.read.parquet(staged)).write.mode("append").partitionBy("month_start")
-         .parquet(ledger_path))
+        add_to_ledger_by_month(created, ledger_path)
     else:
         created.write.mode("overwrite").parquet(f"{out_dir}/created")
     written = spark.read.parquet(f"{out_dir}/status")
@@ -240,26 +236,19 @@ def revalue_null_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_revalue_ledger(spark: SparkSession, ledger_path: str, tables_dir: str, months: list[str] | None,
                        recalc: bool = True) -> int:
-    """Revalue a month-partitioned ledger in place, one month partition at a time.
+    """Revalue a month-partitioned ledger, all of it or only the given months.
 
-    Only the given months (all when None) are read and rewritten, through a
-    staging copy in the scratch folder, with dynamic partition overwrite.
-    Returns the number of rows whose values were replaced.
+    Only those months are read and rewritten.  Returns the number of rows whose
+    values were replaced.
     """
     fx, crypto = _t(spark, tables_dir, "fx_rates", "crypto_rates")
     ledger = read_ledger_by_month(spark, ledger_path)
-    if months is not None:
-        starts = [dt.date.fromisoformat(f"{m}-01") for m in months]
+    starts = [dt.date.fromisoformat(f"{m}-01") for m in months] if months is not None else None
+    if starts is not None:
         ledger = ledger.where(F.col("month_start").isin(starts))
     counts = Observation("revalue")
-    out = P.revalue(ledger, fx, crypto, recalc)
-    out = out.observe(counts, F.count_if("revalued").alias("changed")).drop("revalued")
-    staged = scratch_dir(spark, "revalue")
-    out.write.mode("overwrite").partitionBy("month_start").parquet(staged)
-    (
-        spark.read.parquet(staged).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("month_start").parquet(ledger_path)
-    )
+    out = P.revalue(ledger, fx, crypto, recalc).observe(counts, F.count_if("revalued").alias("changed"))
+    write_ledger_by_month(out, ledger_path, starts)
     return int(counts.get["changed"])
 
 
@@ -272,18 +261,14 @@ def backfill_category(spark: SparkSession, tables_dir: str, month: str = "2025-0
 def run_backfill_category(spark: SparkSession, ledger_path: str, month: str, flow: str, category_id: int) -> int:
     """Set a category on a month-partitioned ledger's uncategorised rows of one month and flow.
 
-    Only that month's partition is read and rewritten (through a copy in the
-    scratch folder, with dynamic partition overwrite).  Returns the rows changed.
+    Only that month is read and rewritten.  Returns the rows changed.
     """
     start, _ = month_bounds(month)
     part = read_ledger_by_month(spark, ledger_path).where(F.col("month_start") == F.lit(start))
     changed = Observation("backfill")
     hit = (F.col("flow_type") == flow) & F.col("category_id").isNull()
     updated = M.backfill_category(part.observe(changed, F.count_if(hit).alias("n")), month, flow, category_id)
-    staged = scratch_dir(spark, "backfill-category")
-    updated.write.mode("overwrite").partitionBy("month_start").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start").parquet(ledger_path))
+    write_ledger_by_month(updated, ledger_path, [start])
     return int(changed.get["n"])
 
 

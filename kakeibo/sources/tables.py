@@ -7,13 +7,17 @@ missing optional column reads as NULL instead of changing the plan.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from kakeibo.functions.dates import month_start
 from kakeibo.sources.schemas import LEDGER_FIELDS, SCHEMAS
+from kakeibo.sources.versions import current_version, publish, read_present
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -27,12 +31,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame | None:
     """Scan one table, or None when the folder has no such table."""
-    try:
-        return read_table(spark, tables_dir, name)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return read_present(spark, table_path(tables_dir, name), SCHEMAS[name])
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -60,23 +59,57 @@ def with_month_start(ledger: DataFrame) -> DataFrame:
     return ledger.select(*kept, month_start(F.col("trade_date")).alias("month_start"))
 
 
-def write_ledger_by_month(ledger: DataFrame, path: str) -> None:
-    """Write the ledger partitioned by trade month.
+#: The partition that holds the rows without a trade date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _ledger_schema() -> StructType:
+    return StructType([*SCHEMAS["ledger"].fields, StructField("month_start", DateType(), True)])
+
+
+def _write_months(rows: DataFrame, path: str) -> list[tuple[str, str]]:
+    """Write ledger rows by month to a new folder; return (month, folder) of each month written.
 
     The rebalance hint clusters rows by month, so each month is written as
     few files, while adaptive execution splits a month too large for one task
     and merges small ones; no single task has to write a whole hot month.
     """
-    (
-        with_month_start(ledger)
-        .hint("rebalance", "month_start")
-        .write.mode("overwrite")
-        .partitionBy("month_start")
-        .parquet(path)
-    )
+    folder = f"commit={uuid.uuid4().hex}"
+    with_month_start(rows).hint("rebalance", "month_start").write.partitionBy("month_start").parquet(f"{path}/{folder}")
+    files = rows.sparkSession.read.schema(_ledger_schema()).parquet(f"{path}/{folder}").inputFiles()
+    return [(month, folder) for month in sorted({re.search(r"/month_start=([^/]+)/", f)[1] for f in files})]
+
+
+def write_ledger_by_month(ledger: DataFrame, path: str, months: list[dt.date | None] | None = None) -> None:
+    """Make ``ledger`` the content of the month-partitioned ledger at ``path``, or of the given months of it.
+
+    Months given but not in ``ledger`` are empty afterwards (None is the month
+    of rows without a date).  ``ledger`` may be read from ``path`` itself.  The
+    new months become visible together, when all are written.
+    """
+    spark = ledger.sparkSession
+    before = current_version(spark, path)
+    written = _write_months(ledger, path)
+    if months is not None:
+        replaced = {UNDATED if m is None else m.isoformat() for m in months}
+        if extra := {month for month, _ in written} - replaced:
+            raise ValueError(f"rows of months that are not replaced: {sorted(extra)}")
+        written += [(month, folder) for month, folder in before.parts if month not in replaced]
+    publish(spark, path, before, written)
+
+
+def add_to_ledger_by_month(rows: DataFrame, path: str) -> None:
+    """Add rows to the month-partitioned ledger at ``path`` without rewriting their months."""
+    before = current_version(rows.sparkSession, path)
+    publish(rows.sparkSession, path, before, before.parts + _write_months(rows, path))
 
 
 def read_ledger_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """Read a month-partitioned ledger back with the declared column types."""
-    schema = StructType(list(SCHEMAS["ledger"].fields) + [StructField("month_start", DateType(), True)])
-    return spark.read.schema(schema).parquet(path)
+    """The current content of a month-partitioned ledger, with ``month_start``."""
+    version = current_version(spark, path)
+    if not version.number:
+        raise FileNotFoundError(f"no month-partitioned ledger at {path}")
+    if not version.parts:
+        return spark.createDataFrame([], _ledger_schema())
+    folders = [f"{path}/{folder}/month_start={month}" for month, folder in version.parts]
+    return spark.read.schema(_ledger_schema()).option("basePath", path).parquet(*folders).drop("commit")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from conftest import D, frame, ledger_row
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from kakeibo.operators import merges as M
 from kakeibo.operators import rates as R
 from kakeibo.operators import reports
 from kakeibo.operators import staging as S
+from kakeibo.sources import tables as ledger_tables
 from kakeibo.sources.schemas import LEDGER_FIELDS
-from kakeibo.sources.tables import read_table
+from kakeibo.sources.tables import read_ledger_by_month, read_table, write_ledger_by_month
+from kakeibo.sources.versions import current_version
 from kakeibo.streaming import jobs
 
 
@@ -67,9 +71,10 @@ def test_fx_average_stream_takes_latest_fetch(spark, tables, scratch):
     assert rows(got, ["currency", "month_start", "days"]) == rows(want, ["currency", "month_start", "days"])
 
 
-def test_account_flows_stream(spark, tables, scratch):
+def test_account_flows_stream(spark, tables, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)  # four batches: two snapshots
     ledger = read_table(spark, tables, "ledger")
-    parts = land_in_parts(ledger, f"{scratch}/parts", 3, "trade_date", reverse=True)
+    parts = land_in_parts(ledger, f"{scratch}/parts", 5, "trade_date", reverse=True)
     watched, out = f"{scratch}/watched", f"{scratch}/out"
     move_into(spark, parts[:1], watched)
     jobs.account_flows_stream(spark, watched, out)
@@ -77,6 +82,9 @@ def test_account_flows_stream(spark, tables, scratch):
     got = jobs.account_flows_stream(spark, watched, out, max_files_per_trigger=1)
     cols = ["account_name", "month", "total_jpy", "cnt"]
     assert rows(got, cols) == rows(reports.account_month_flows(ledger), cols)
+    assert current_version(spark, f"{out}/account_month").parts[0][0] == "1"
+    read = {f.split("/account_month/")[1].split("/")[0] for f in got.inputFiles()}
+    assert read == {current_version(spark, f"{out}/account_month").parts[0][1], "group=2"}
 
 
 def test_upload_staging_stream_has_no_duplicates_after_restart(spark, tables, scratch):
@@ -111,3 +119,83 @@ def test_incremental_ingest_equals_one_commit(spark, data_root, table_set, scrat
     assert old_ids == rows(ledger, ["id"])
     reject_cols = ["source_file", "row_num", "trade_date", "reason"]
     assert rows(spark.read.parquet(f"{out}/rejects"), reject_cols) == rows(S.quarantine_rejects(staging), reject_cols)
+
+
+def staged_row(row_num, date, amount, category2=None):
+    return dict(source_file="p.csv", row_num=row_num, trade_date=date, account_name="A", flow_type="IN", amount=D(amount),
+                currency="JPY", category2=category2, created=dt.datetime(2025, 7, row_num))
+
+
+@pytest.fixture()
+def moving(spark, scratch):
+    """A small table folder whose ledger holds, in January, the row that a staged March row updates."""
+    staging = frame(spark, "staging", [staged_row(1, "2025-03-05", 10), staged_row(2, "2025-03-06", 20)])
+    (moved,) = S.with_fingerprint(staging).where("row_num = 1").select("source_hash").first()
+    given = {"ledger": frame(spark, "ledger", [ledger_row(1, "2025-01-02", "A", "IN", 9, "corporate", source_hash=moved)]),
+             "staging": staging}
+    for name in ("fx_rates", "crypto_rates", *given):
+        given.get(name, frame(spark, name, [])).write.parquet(f"{scratch}/in/{name}.parquet")
+    return f"{scratch}/in"
+
+
+def dates_by_id(df):
+    return sorted((r.id, str(r.trade_date)) for r in df.collect())
+
+
+COMMITTED = [(1, "2025-03-05"), (2, "2025-03-06")]
+
+
+def ingest(spark, tables, out):
+    return jobs.ingest_staging_stream(spark, tables, out, source_dir=f"{tables}/staging.parquet", pattern=None,
+                                      initial_ledger=read_table(spark, tables, "ledger"))
+
+
+def test_an_update_moves_a_months_only_row(spark, moving, scratch):
+    assert dates_by_id(ingest(spark, moving, f"{scratch}/out")) == COMMITTED
+
+
+@pytest.mark.parametrize("stop", ["before the record", "after the record"])
+def test_a_stopped_commit_loses_and_repeats_nothing(spark, moving, scratch, monkeypatch, stop):
+    publish, calls = ledger_tables.publish, []
+
+    def stopping(*args):
+        calls.append(args)
+        if len(calls) == 2:  # the first call writes the starting ledger
+            if stop == "after the record":
+                publish(*args)
+            raise RuntimeError("stopped")
+        publish(*args)
+
+    monkeypatch.setattr(ledger_tables, "publish", stopping)
+    with pytest.raises(Exception, match="stopped"):
+        ingest(spark, moving, f"{scratch}/out")
+    seen = dates_by_id(read_ledger_by_month(spark, f"{scratch}/out/ledger"))
+    assert seen == (COMMITTED if stop == "after the record" else [(1, "2025-01-02")])
+    assert dates_by_id(ingest(spark, moving, f"{scratch}/out")) == COMMITTED
+
+
+def test_months_are_replaced_together(spark, scratch):
+    path = f"{scratch}/ledger"
+    first = frame(spark, "ledger", [ledger_row(1, "2025-01-02", "A", "IN", 1, None), ledger_row(2, "2025-02-02", "A", "IN", 1, None), dict(id=3)])
+    write_ledger_by_month(first, path)
+    january = dt.date(2025, 1, 1)
+    write_ledger_by_month(frame(spark, "ledger", []), path, [january])
+    assert dates_by_id(read_ledger_by_month(spark, path)) == [(2, "2025-02-02"), (3, "None")]
+    write_ledger_by_month(frame(spark, "ledger", [ledger_row(4, "2025-01-09", "A", "IN", 1, None)]), path, [january, None])
+    ledger_tables.add_to_ledger_by_month(frame(spark, "ledger", [ledger_row(5, "2025-01-10", "A", "IN", 1, None)]), path)
+    assert dates_by_id(read_ledger_by_month(spark, path)) == [(2, "2025-02-02"), (4, "2025-01-09"), (5, "2025-01-10")]
+    with pytest.raises(ValueError, match="2025-02-01"):
+        write_ledger_by_month(first, path, [january, None])
+    write_ledger_by_month(frame(spark, "ledger", []), path)
+    assert not read_ledger_by_month(spark, path).count()
+    with pytest.raises(FileNotFoundError):
+        read_ledger_by_month(spark, f"{scratch}/nowhere")
+
+
+def test_streams_start_before_anything_has_landed(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    for i, start in enumerate((jobs.stage_uploads_stream, jobs.land_quotes_stream, jobs.crypto_average_stream,
+                               jobs.fx_average_stream, jobs.account_flows_stream)):
+        assert start(spark, f"{scratch}/landing", f"{scratch}/out{i}").count() == 0
+    frame(spark, "crypto_ticks", [dict(symbol="BTC", ts=dt.datetime(2025, 7, 1), price=5.0)]).write.mode("append").parquet(f"{scratch}/landing")
+    assert jobs.crypto_average_stream(spark, f"{scratch}/landing", f"{scratch}/out2").first().usd_month_avg == 5
