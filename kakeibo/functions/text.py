@@ -102,11 +102,13 @@ def clean_csv_number(c: Column, dtype: str = "decimal(20,8)") -> Column:
 def plain_decimal(c: Column, dtype: str = "decimal(20,8)") -> Column:
     """A plain finite decimal number after a Unicode trim, else NULL.
 
-    A sign, a decimal point and an exponent of up to three digits are accepted
-    (1e3 is 1000); separators, currency marks, NaN and Infinity are not.  The
-    value is rounded half up to the type's places, NULL when too large for it.
+    A sign, a decimal point and an exponent are accepted (1e3 is 1000);
+    separators, currency marks, NaN and Infinity are not.  The value is rounded
+    half up to the type's places, NULL when too large for it.
     """
-    return _whole_match(utrim(c), r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?", dtype)
+    # An exponent of four digits or more decides as 999 does, and keeps the number short.
+    short = F.regexp_replace(utrim(c), r"([eE][+-]?)0*[1-9][0-9]{3,}\z", "$1" + "999")
+    return _whole_match(short, r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", dtype)
 
 
 def decimal_text(c: Column) -> Column:

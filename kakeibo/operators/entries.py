@@ -71,7 +71,7 @@ def price_entries(valid: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame
     joined = with_rate_lookups(valid, F.col("currency"), month, fx_rates, crypto_rates)
     used = F.coalesce(F.col("rate"), table_rate(F.col("currency")))
     priced = joined.withColumn("rate", used.try_cast(RATE_TYPE)).withColumn("_yen", yen(F.col("amount"), used))
-    priced = priced.withColumn("_positive", used > 0).drop("_usd", "_own", "_coin")
+    priced = priced.withColumn("_positive", used > 0).drop("_usd", "_own", "_coin", "_coin_large")
     ok = F.coalesce(F.col("_positive") & F.col("rate").isNotNull() & F.col("_yen").isNotNull(), F.lit(False))
     return priced.select(
         *[c for c in priced.columns if c not in ("rate", "error", "_yen", "_positive")],

@@ -58,7 +58,9 @@ def table_rates(fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
 
 def with_rate_lookups(rows: DataFrame, currency: Column, month: Column, fx_rates: DataFrame,
                       crypto_rates: DataFrame) -> DataFrame:
-    """``rows`` plus ``_usd``, ``_own`` and ``_coin`` (yen per coin) for ``currency`` in ``month``.
+    """``rows`` plus ``_usd``, ``_own``, ``_coin`` (yen per coin) and ``_coin_large`` for ``currency`` in ``month``.
+
+    ``_coin_large`` marks a coin rate that exists but is too large to store.
 
     Three left joins, each against a filtered scan of one rate table, so each
     lookup side keeps the size statistics Spark uses to broadcast it.
@@ -71,7 +73,9 @@ def with_rate_lookups(rows: DataFrame, currency: Column, month: Column, fx_rates
         F.col("symbol").alias("_lc"), F.col("month_start").alias("_lm"), F.col("usd_month_avg").alias("_coin_usd"))
     keyed = rows.withColumn("_lc", currency).withColumn("_lm", month)
     joined = keyed.join(usd, "_lm", "left").join(own, ["_lc", "_lm"], "left").join(coin, ["_lc", "_lm"], "left")
-    return joined.withColumn("_coin", rate_product(F.col("_coin_usd"), F.col("_usd"))).drop("_lc", "_lm", "_coin_usd")
+    known = F.col("_coin_usd").isNotNull() & F.col("_usd").isNotNull()
+    joined = joined.withColumn("_coin", rate_product(F.col("_coin_usd"), F.col("_usd")))
+    return joined.withColumn("_coin_large", known & F.col("_coin").try_cast(RATE_TYPE).isNull()).drop("_lc", "_lm", "_coin_usd")
 
 
 def table_rate(currency: Column) -> Column:
@@ -87,7 +91,8 @@ def table_rate(currency: Column) -> Column:
 def with_table_rate(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame) -> DataFrame:
     """Ledger rows plus ``table_rate``, unrounded, for their currency and trade month (NULL when none)."""
     looked_up = with_rate_lookups(ledger, F.col("currency"), month_start(F.col("trade_date")), fx_rates, crypto_rates)
-    return looked_up.withColumn("table_rate", table_rate(F.col("currency"))).drop("_usd", "_own", "_coin")
+    return looked_up.withColumn("table_rate", table_rate(F.col("currency"))).drop(
+        "_usd", "_own", "_coin", "_coin_large")
 
 
 def revalue(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame, recalc: bool = True) -> DataFrame:
@@ -95,14 +100,17 @@ def revalue(ledger: DataFrame, fx_rates: DataFrame, crypto_rates: DataFrame, rec
 
     Where a table rate exists and (``recalc`` or the stored rate is NULL) the
     rate becomes it to 8 places and jpy_amount = round(amount × rate, 4) with the
-    unrounded rate; other rows are unchanged.  Adds ``revalued``, true for rows whose values were replaced.
+    unrounded rate; other rows are unchanged, and so are rows whose new rate or
+    yen amount would be too large to store.  Adds ``revalued``, true for rows
+    whose values were replaced.
     """
     priced = with_table_rate(ledger, fx_rates, crypto_rates)
-    apply = F.col("table_rate").isNotNull()
+    value = yen(F.col("amount"), F.col("table_rate"))
+    apply = F.col("table_rate").try_cast(RATE_TYPE).isNotNull() & (F.col("amount").isNull() | value.isNotNull())
     if not recalc:
         apply = apply & F.col("rate").isNull()
     new_rate = F.when(apply, F.col("table_rate").try_cast(RATE_TYPE)).otherwise(F.col("rate"))
-    new_yen = F.when(apply, yen(F.col("amount"), F.col("table_rate"))).otherwise(F.col("jpy_amount"))
+    new_yen = F.when(apply, value).otherwise(F.col("jpy_amount"))
     cols = {c: F.col(c) for c in ledger.columns}
     cols["rate"] = new_rate
     cols["jpy_amount"] = new_yen
@@ -152,7 +160,9 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
 
     The coin rate is rounded only where it is stored.  jpy_amount is the
     supplied yen amount, else round(amount × multiplier, 4), or 0 without a
-    multiplier; it is NULL when the value is too large to store.  Adds ``created`` (the staged load time) after the ledger columns.
+    multiplier; it is NULL, and the row a reject, when it or the coin rate is
+    too large to store.  Adds ``created`` (the staged load time) after the
+    ledger columns.
     With ``joined_categories`` (the joined-name layout) category2_name holds
     ``category｜category2`` (or just the category) and category_name is NULL.
     """
@@ -170,7 +180,8 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
     rate = (
         F.when(is_jpy, _first(supplied, one))
         .when(is_usd, _first(supplied, usd_rate))
-        .when(is_coin, _first(coin_rate, supplied, own_rate, one))
+        .when(is_coin & ~F.col("_coin_large"), _first(coin_rate, supplied, own_rate, one))
+        .when(is_coin, coin_rate)
         .otherwise(_first(supplied, own_rate, one))
     )
     multiplier = (
@@ -181,7 +192,8 @@ def price_csv_rows(staging: DataFrame, fx_rates: DataFrame, crypto_rates: DataFr
     )
     amount = F.coalesce(F.col("amount"), F.lit(0).cast("decimal(20,8)"))
     jpy = (
-        F.when(F.col("jpy_amount").isNotNull(), F.col("jpy_amount").try_cast("decimal(20,4)"))
+        F.when(is_coin & F.col("_coin_large"), F.lit(None).cast("decimal(20,4)"))
+        .when(F.col("jpy_amount").isNotNull(), F.col("jpy_amount").try_cast("decimal(20,4)"))
         .when(multiplier.isNotNull(), yen(amount, multiplier))
         .otherwise(F.lit(0).cast("decimal(20,4)"))
     )

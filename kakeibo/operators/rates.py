@@ -202,6 +202,11 @@ def monthly_mean_updates(quotes: DataFrame, source: str = "monthly_mean") -> Dat
         F.col("rate_month_avg").isNotNull())
 
 
+def means_too_large(means: DataFrame, value: str) -> DataFrame:
+    """Rows of monthly means whose ``value`` does not fit its rate column, so an upsert leaves them out."""
+    return means.where(F.col(value).isNotNull() & to_rate(F.col(value)).isNull())
+
+
 def upsert_fx_rates(fx_rates: DataFrame, quotes: DataFrame) -> DataFrame:
     """fx_rates with each currency-month's monthly mean written to both rate columns."""
     return upsert(fx_rates.select(*FX_RATE_FIELDS), monthly_mean_updates(quotes), FX_KEY)

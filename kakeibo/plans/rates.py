@@ -272,12 +272,21 @@ def run_sync_monthly_rates(spark: SparkSession, tables_dir: str, out_dir: str, a
 
 
 def run_upsert_fx_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
-    """Write fx_rates with the monthly means upserted to ``out_dir``/fx_rates; return its row count."""
+    """Write fx_rates with the monthly means upserted to ``out_dir``/fx_rates; return its row count.
+
+    Means too large to store go to ``out_dir``/too_large instead.
+    """
+    R.means_too_large(fx_monthly_average(spark, tables_dir), "rate").write.mode("overwrite").parquet(f"{out_dir}/too_large")
     return _write_counted(upsert_fx_rates(spark, tables_dir), f"{out_dir}/fx_rates")
 
 
 def run_upsert_crypto_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> int:
-    """Write crypto_rates with the monthly coin means upserted to ``out_dir``/crypto_rates; return its row count."""
+    """Write crypto_rates with the monthly coin means upserted to ``out_dir``/crypto_rates; return its row count.
+
+    Means too large to store go to ``out_dir``/too_large instead.
+    """
+    R.means_too_large(crypto_monthly_average(spark, tables_dir), "usd_month_avg").write.mode("overwrite").parquet(
+        f"{out_dir}/too_large")
     return _write_counted(upsert_crypto_rates(spark, tables_dir), f"{out_dir}/crypto_rates")
 
 

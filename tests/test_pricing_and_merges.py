@@ -205,3 +205,49 @@ def test_patches_with_unreadable_values_change_nothing(spark):
     for extended in (False, True):
         assert M.apply_patches(ledger, patches, extended).collect() == ledger.collect()
     assert {r.problem for r in M.patch_report(patches, ledger).collect()} == {"empty"}
+
+
+def test_patches_too_large_to_store_are_refused_in_order(spark):
+    ledger = frame(spark, "ledger", [ledger_row(1, "2025-07-01", "A", "IN", 300, "corporate", amount=100, rate=3, memo="m"),
+                                     ledger_row(2, "2025-07-01", "B", "IN", 5, "corporate", amount=5, rate=1)])
+    patches = frame(spark, "patches", [
+        patch(1, 1, 1, amount="900000000000"),             # 2.7e12 yen: fits
+        patch(2, 1, 2, rate="20000", memo="refused"),      # 1.8e16 yen: refused whole
+        patch(3, 1, 3, amount="400000000000"),             # with rate 3 again, not 20000
+        patch(4, 1, 4, rate="20000"),                      # now 8e15 yen: fits
+        patch(5, 1, 5, amount="500000000000"),             # exactly 1e16: refused
+        patch(6, 2, 1, amount="7"),
+    ])
+    versions = [v for v in M.replay_patch_sequence(ledger, patches).orderBy("version").collect() if v.id == 1]
+    assert [v.applied for v in versions] == [False, True, False, True, True, False]
+    assert [v.jpy_amount for v in versions] == [D(x) for x in (300, 27 * 10**11, 27 * 10**11, 12 * 10**11, 8 * 10**15, 8 * 10**15)]
+    assert {v.memo for v in versions} == {"m"}
+    for extended in (False, True):
+        got = {r.id: (r.amount, r.rate, r.jpy_amount, r.memo) for r in M.apply_patches(ledger, patches, extended).collect()}
+        assert got == {1: (D(4 * 10**11), D(20000), D(8 * 10**15), "m"), 2: (D(7), D(1), D(7), "")}
+        assert {r.patch_id: r.problem for r in M.patch_report(patches, ledger, extended).collect()} == {
+            2: "value_too_large", 5: "value_too_large"}
+
+
+def test_rates_and_values_too_large_are_never_replaced(spark):
+    fx, crypto = rates(spark, fx=[("USD", "2025-07-01", 2_000_000)], crypto=[("BTC", "2025-07-01", 1_000_000), ("ETH", "2025-07-01", 100)])
+    staging = frame(spark, "staging", [staged(1, "BTC", 1), staged(2, "BTC", 1, rate=5), staged(3, "ETH", 1)])
+    got = {(r.currency, r.rate, r.jpy_amount) for r in P.price_csv_rows(staging, fx, crypto).collect()}
+    assert got == {("BTC", None, None), ("ETH", D(2 * 10**8), D(2 * 10**8))}
+    report = M.import_commit_report(staging, frame(spark, "ledger", []), fx, crypto).first()
+    assert (report.inserted, report.rejected) == (1, 2)
+    ledger = frame(spark, "ledger", [
+        ledger_row(1, "2025-07-01", "A", "IN", 7, "corporate", currency="USD", amount=900_000_000_000, rate=1),
+        ledger_row(2, "2025-07-01", "A", "IN", 8, "corporate", currency="BTC", amount=1, rate=8)])
+    assert [(r.rate, r.jpy_amount, r.revalued) for r in P.revalue(ledger, fx, crypto).orderBy("id").collect()] == [
+        (D(1), D(7), False), (D(8), D(8), False)]
+
+
+def test_entries_on_impossible_days_are_rejected(spark):
+    fx, crypto = rates(spark)
+    es = frame(spark, "entries", [entry(1, trade_date="2025-02-30", rate="2"), entry(2, trade_date="2025-02-30"),
+                                  entry(3, trade_date="2025-02-30", amount="x"), entry(4), entry(5, rate="1e0001", amount="2E-0001")])
+    status, created = M.insert_manual_entries(es, frame(spark, "ledger", []), fx, crypto)
+    assert [(r.status, r.error) for r in status.orderBy("item_no").collect()] == [
+        ("rejected", "trade_date"), ("rejected", "trade_date"), ("rejected", "amount"), ("rejected", "rate"), ("created", None)]
+    assert [(r.rate, r.jpy_amount) for r in created.collect()] == [(D(10), D(2))]

@@ -244,3 +244,15 @@ def test_ticks_within_the_second_after_the_cut_off_count_for_no_month(spark):
     ticks = spark.sql("""SELECT 'BTC' AS symbol, timestamp'2025-07-31 00:00:00' AS ts, 10D AS price
                          UNION ALL SELECT 'BTC', timestamp'2025-07-31 00:00:00.5', 1000D""")
     assert [(r.usd_month_avg, r.ticks) for r in R.crypto_monthly_average(ticks).collect()] == [(10.0, 1)]
+
+
+def test_upserts_report_rates_too_large_to_store(spark, scratch):
+    ticks = [dict(symbol=s, ts=dt.datetime(2025, 7, 1), price=p) for s, p in (("BTC", 5.0), ("ETH", 1e13))]
+    frame(spark, "crypto_ticks", ticks).write.parquet(f"{scratch}/crypto_ticks.parquet")
+    frame(spark, "fx_quotes", [quote("2025-07-01", "USD", 0.01), quote("2025-07-01", "EUR", 1e-13)]).write.parquet(f"{scratch}/fx_quotes.parquet")
+    for name in ("fx_rates", "crypto_rates"):
+        frame(spark, name, []).write.parquet(f"{scratch}/{name}.parquet")
+    assert plans.run_upsert_fx_rates(spark, scratch, f"{scratch}/fx") == 1
+    assert plans.run_upsert_crypto_rates(spark, scratch, f"{scratch}/coins") == 1
+    assert [r.currency for r in spark.read.parquet(f"{scratch}/fx/too_large").collect()] == ["EUR"]
+    assert [r.symbol for r in spark.read.parquet(f"{scratch}/coins/too_large").collect()] == ["ETH"]
