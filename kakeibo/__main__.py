@@ -14,10 +14,10 @@ import inspect
 import json
 import sys
 
-from kakeibo.plans import ingest, rates, reports
+from kakeibo.plans import closing, ingest, rates, reports
 from kakeibo.session import build_session
 from kakeibo.sources.tables import read_table, write_report_json
-from kakeibo.sources.uploads import stage_uploads
+from kakeibo.sources.uploads import read_csv_uploads, stage_uploads
 
 REPORT_MODULES = (reports, ingest, rates)
 
@@ -54,9 +54,10 @@ def _params(pairs: list[str], fn) -> dict:
 
 def main(argv: list[str] | None = None, spark=None) -> dict:
     parser = argparse.ArgumentParser(prog="kakeibo", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=["report", "stage", "commit", "insert", "patch", "revalue", "categorize",
+    parser.add_argument("job", choices=["report", "stage", "stage-csv", "close", "commit", "insert", "patch", "revalue", "categorize",
                                         "upsert-fx", "upsert-crypto", "peg", "backfill", "sync"])
-    parser.add_argument("args", nargs="+", help="report: NAME TABLES OUT; stage: TABLES STAGING; revalue: TABLES "
+    parser.add_argument("args", nargs="+", help="report: NAME TABLES OUT; stage: TABLES STAGING; stage-csv: CSV_FOLDER "
+                                                "STAGING; close: TABLES BOOKS; revalue: TABLES "
                                                 "LEDGER; categorize: LEDGER; other jobs: TABLES OUT")
     parser.add_argument("--param", action="append", default=[], help="report parameter as key=value")
     parser.add_argument("--extended", action="store_true", help="patch: use the extended rules")
@@ -83,6 +84,10 @@ def main(argv: list[str] | None = None, spark=None) -> dict:
     tables, out = opts.args
     if opts.job == "stage":
         return {"staged": stage_uploads(read_table(spark, tables, "upload_records"), out)}
+    if opts.job == "stage-csv":
+        return {"staged": stage_uploads(read_csv_uploads(spark, tables), out)}
+    if opts.job == "close":
+        return {"months": closing.run_close_books(spark, tables, out).select("month").distinct().count()}
     if opts.job == "revalue":
         return {"changed": ingest.run_revalue_ledger(spark, out, tables, opts.month or None)}
     if opts.job == "upsert-fx":

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kakeibo.functions.codes import SEGMENTS
@@ -61,6 +61,21 @@ def sum_or_zero(c: Column, dtype: str = SUM_TYPE) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(dtype)
 
 
+ACCOUNT_SUMS = "account_name string, segment string, total_jpy decimal(30,4), cnt bigint, last_date date, dashboard_jpy decimal(30,4)"
+
+
+def account_sums(ledger: DataFrame, month: str) -> DataFrame:
+    """Per account, segment and ``month`` column: net flow, rows, last date, and the part that the dashboard counts.
+
+    Transfers and rows without a date or segment are left out.  Sums of parts
+    of a ledger add up to those of the whole.
+    """
+    rows = ledger.where(F.col("trade_date").isNotNull() & in_view("total") & ~is_transfer())
+    return rows.groupBy("account_name", "segment", month).agg(
+        sum_or_zero(signed_jpy()).alias("total_jpy"), F.count(F.lit(1)).alias("cnt"), F.max("trade_date").alias("last_date"),
+        sum_or_zero(F.when(memo_kept(), signed_jpy())).alias("dashboard_jpy"))
+
+
 def rate_product(a: Column, b: Column) -> Column:
     """a × b of two positive rates with all its 16 decimals, as decimal(28,16); NULL when it does not fit.
 
@@ -84,3 +99,17 @@ def yen(amount: Column, rate: Column) -> Column:
     decimals = (price - whole).cast("decimal(16,16)")
     product = F.round(size * whole + F.floor(size * decimals, F.lit(8)).cast("decimal(22,8)"), 4)
     return F.when((amount < 0) != (rate < 0), -product).otherwise(product).try_cast("decimal(20,4)")
+
+
+def exact_value(quantity: Column, rate: Column) -> Column:
+    """round(quantity × rate, 4), halves away from zero, of a decimal(30,8) and a decimal(20,8), as decimal(38,4).
+
+    Their product has up to 50 digits, so whole parts and decimals are
+    multiplied apart.  Digits past the eighth decimal cannot change the rounding.
+    """
+    size, price = F.abs(quantity), F.abs(rate)
+    units, yen_part = F.floor(size).cast("decimal(22,0)"), F.floor(price).cast("decimal(12,0)")
+    unit_decimals, yen_decimals = (size - units).cast("decimal(8,8)"), (price - yen_part).cast("decimal(8,8)")
+    small = units * yen_decimals + unit_decimals * yen_part + F.floor(unit_decimals * yen_decimals, F.lit(8)).cast("decimal(8,8)")
+    product = (units * yen_part + F.round(small, 4)).cast("decimal(38,4)")
+    return F.when((quantity < 0) != (rate < 0), -product).otherwise(product).cast("decimal(38,4)")

@@ -327,12 +327,28 @@ def _year_months(year: int) -> list[dt.date]:
     return [dt.date(year, m, 1) for m in range(1, 13)]
 
 
-def rate_matrix(fx_rates: DataFrame, year: int, symbols: list[str], labels: str = "iso") -> DataFrame:
+def rates_of_year(fx_rates: DataFrame, year: int) -> DataFrame:
+    """Twelve rows for every currency with a row in ``year``: its rate_month_avg, NULL in months without one.
+
+    Codes are upper-cased; of case variants in one month the largest rate counts.
+    """
+    months = _year_months(year)
+    stored = fx_rates.where(F.col("month_start").between(F.lit(months[0]), F.lit(months[-1])))
+    by_month = stored.groupBy(F.upper("currency").alias("currency")).agg(*[
+        F.max(F.when(F.col("month_start") == F.lit(m), F.col("rate_month_avg"))).alias(m.strftime("%Y-%m")) for m in months])
+    return by_month.unpivot("currency", [m.strftime("%Y-%m") for m in months], "month", "rate").select("month", "currency", "rate")
+
+
+def rate_matrix(fx_rates: DataFrame, year: int, symbols: list[str] | None = None, labels: str = "iso") -> DataFrame:
     """Twelve rows for ``year``; one column per symbol with its rate_month_avg (codes compared upper-cased).
 
+    Without ``symbols`` there is a column for every currency stored in the year.
     ``labels`` is ``iso`` (YYYY-MM) or ``kanji`` (1月 … 12月).
     """
     months = _year_months(year)
+    if symbols is None:  # one row per currency code
+        stored = fx_rates.where(F.year("month_start") == year).select(F.upper("currency")).distinct()
+        symbols = sorted(r[0] for r in stored.collect())
     code = F.upper(F.col("currency"))
     rows = fx_rates.where((F.col("month_start") >= F.lit(months[0])) & (F.col("month_start") <= F.lit(months[-1]))
                           & code.isin(symbols))

@@ -106,6 +106,12 @@ def dashboard_summary_all_months(ledger: DataFrame) -> DataFrame:
     return joined.select(month_label(F.col("m")).alias("month"), _dashboard_views(now, before))
 
 
+def net_flows_by_month(ledger: DataFrame) -> DataFrame:
+    """The dashboard's net flow per month and view, from the first to the last trade month, 0 where nothing moved."""
+    months = dashboard_summary_all_months(ledger).where("view <> 'unassigned'")
+    return months.select("month", "view", F.col("now_jpy").cast("double").alias("total_jpy"))
+
+
 def monthly_series(ledger: DataFrame, year: int, view: str = "total") -> DataFrame:
     """Net yen flow of each month of ``year`` for one view, zero-filled, ascending."""
     start = dt.date(year, 1, 1)
@@ -160,6 +166,22 @@ def account_totals(ledger: DataFrame, month: str, view: str = "total") -> DataFr
     )
 
 
+def account_totals_from_sums(sums: DataFrame) -> DataFrame:
+    """``account_totals`` of every month and account, from the sums kept beside a ledger's months."""
+    whole = sums.groupBy("account_name", "month_start", "segment").agg(
+        F.sum("total_jpy").alias("s"), F.sum("cnt").alias("c"), F.max("last_date").alias("d"))
+    return whole.groupBy("account_name", month_label(F.col("month_start")).alias("month")).agg(
+        F.max_by("segment", F.struct(F.col("c"), -segment_rank(F.col("segment")))).alias("segment"),
+        F.sum("s").cast(SUM_TYPE).alias("total_jpy"), F.sum("c").cast("bigint").alias("cnt"), F.max("d").alias("last_date"))
+
+
+def dashboard_flows_from_sums(sums: DataFrame) -> DataFrame:
+    """The dashboard's net flow per month and view, from the sums kept beside a ledger's months."""
+    flows = [sum_or_zero(F.when(in_view(v), F.col("dashboard_jpy"))).alias(v) for v in DASHBOARD_VIEWS]
+    return sums.groupBy(month_label(F.col("month_start")).alias("month")).agg(*flows).unpivot(
+        "month", DASHBOARD_VIEWS, "view", "total_jpy")
+
+
 def in_display_currency(totals: DataFrame, fx_rates: DataFrame, month: str, currency: str = "USD",
                         column: str = "total_jpy") -> DataFrame:
     """``totals`` plus ``total_display``: ``column`` in the display currency at the month's rate.

@@ -142,6 +142,20 @@ def rate_matrix(spark: SparkSession, tables_dir: str, year: int = MATRIX_YEAR,
     return R.rate_matrix(fx, year, symbols)
 
 
+def rate_matrix_all_currencies(spark: SparkSession, tables_dir: str, year: int = MATRIX_YEAR) -> DataFrame:
+    """A year's monthly rates of every stored currency, one row per currency and month."""
+    (fx,) = _t(spark, tables_dir, "fx_rates")
+    return R.rates_of_year(fx, year)
+
+
+def run_rate_matrix(spark: SparkSession, tables_dir: str, out_dir: str, year: int = MATRIX_YEAR) -> list[str]:
+    """Write the year's rates to ``out_dir``/rate_matrix, a column for every stored currency; return their codes."""
+    (fx,) = _t(spark, tables_dir, "fx_rates")
+    matrix = R.rate_matrix(fx, year)
+    matrix.write.mode("overwrite").parquet(f"{out_dir}/rate_matrix")
+    return matrix.columns[1:]
+
+
 def rate_table(spark: SparkSession, tables_dir: str, year: int = MATRIX_YEAR, symbols: list[str] = TABLE_SYMBOLS,
                mode: str = "avg") -> DataFrame:
     fx, crypto = _t(spark, tables_dir, "fx_rates", "crypto_rates")

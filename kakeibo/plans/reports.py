@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kakeibo.operators import reports
+from kakeibo.operators import balances, reports
 from kakeibo.sources.tables import read_table
 
 REPORT_MONTH = "2025-07"
@@ -75,3 +75,20 @@ def list_entries(
 
 def currency_exposure_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.currency_exposure_by_month(read_table(spark, tables_dir, "ledger"))
+
+
+def currency_positions_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ledger, fx, crypto = (read_table(spark, tables_dir, name) for name in ("ledger", "fx_rates", "crypto_rates"))
+    return balances.currency_positions_by_month(ledger, fx, crypto)
+
+
+def reconcile_month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.reconcile_month_end_balances(read_table(spark, tables_dir, "ledger"))
+
+
+def account_balances_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.account_balances_by_month(read_table(spark, tables_dir, "ledger"))
+
+
+def match_manual_to_imported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return balances.match_manual_to_imported(read_table(spark, tables_dir, "ledger"))

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from kakeibo.functions.dates import month_start
+from kakeibo.functions.ledger import ACCOUNT_SUMS, account_sums
 from kakeibo.sources.schemas import LEDGER_FIELDS, SCHEMAS
-from kakeibo.sources.versions import current_version, publish, read_present
+from kakeibo.sources.versions import current_version, publish, read_present, read_version
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,6 +64,10 @@ def with_month_start(ledger: DataFrame) -> DataFrame:
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
+#: Folder beside the months that holds their sums per account and segment.
+SUMS = "_sums"
+
+
 def _ledger_schema() -> StructType:
     return StructType([*SCHEMAS["ledger"].fields, StructField("month_start", DateType(), True)])
 
@@ -76,8 +81,9 @@ def _write_months(rows: DataFrame, path: str) -> list[tuple[str, str]]:
     """
     folder = f"commit={uuid.uuid4().hex}"
     with_month_start(rows).hint("rebalance", "month_start").write.partitionBy("month_start").parquet(f"{path}/{folder}")
-    files = rows.sparkSession.read.schema(_ledger_schema()).parquet(f"{path}/{folder}").inputFiles()
-    return [(month, folder) for month in sorted({re.search(r"/month_start=([^/]+)/", f)[1] for f in files})]
+    written = rows.sparkSession.read.schema(_ledger_schema()).parquet(f"{path}/{folder}")
+    account_sums(written, "month_start").write.partitionBy("month_start").parquet(f"{path}/{SUMS}/{folder}")
+    return [(month, folder) for month in sorted({re.search(r"/month_start=([^/]+)/", f)[1] for f in written.inputFiles()})]
 
 
 def write_ledger_by_month(ledger: DataFrame, path: str, months: list[dt.date | None] | None = None) -> None:
@@ -104,9 +110,23 @@ def add_to_ledger_by_month(rows: DataFrame, path: str) -> None:
     publish(rows.sparkSession, path, before, before.parts + _write_months(rows, path))
 
 
-def read_ledger_by_month(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a month-partitioned ledger, with ``month_start``."""
-    version = current_version(spark, path)
+def read_account_sums(spark: SparkSession, path: str) -> DataFrame:
+    """``account_sums`` of every month of a month-partitioned ledger, current with its rows, without reading those.
+
+    Each write of a month leaves its sums beside it, found by the same record,
+    so no change to the ledger can pass them by.
+    """
+    current = [f"{folder} {month}" for month, folder in current_version(spark, path).parts]
+    sums = read_present(spark, f"{path}/{SUMS}", f"{ACCOUNT_SUMS}, month_start date, commit string")
+    if sums is None:
+        raise FileNotFoundError(f"no month-partitioned ledger at {path}")
+    folder = F.concat(F.lit("commit="), F.col("commit"), F.lit(" "), F.col("month_start").cast("string"))
+    return sums.where(folder.isin(current)).drop("commit")
+
+
+def read_ledger_by_month(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The content of a month-partitioned ledger, now or after its ``version``-th change, with ``month_start``."""
+    version = current_version(spark, path) if version is None else read_version(spark, path, version)
     if not version.number:
         raise FileNotFoundError(f"no month-partitioned ledger at {path}")
     if not version.parts:
