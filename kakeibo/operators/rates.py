@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kakeibo.functions.codes import PRICED_COINS, STABLECOINS, normalize_currency
 from kakeibo.functions.dates import add_months, before_last_day_midnight_utc, month_label, month_start, utc_day
 from kakeibo.operators.pricing import RATE_TYPE, usd_rates
+from kakeibo.session import stored
 from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS
 
 # Yen-based feeds in the order the fallback average tries them.
@@ -184,6 +185,31 @@ def crypto_jpy_rates(crypto_rates: DataFrame, fx_rates: DataFrame) -> DataFrame:
         "symbol", "month_start", (F.col("usd_month_avg") * F.col("usd")).cast("double").alias("jpy_rate"))
 
 
+def rebuilt_rates(quotes: DataFrame, ticks: DataFrame) -> DataFrame:
+    """(symbol, month_start, jpy_rate, source): the whole monthly rate history from quotes and ticks alone.
+
+    A fiat currency takes the mean of its first usable yen-based feed, else its
+    month-end cross rate.  Stablecoins take USD's rate and coins their mean USD
+    price times it, so months without USD have neither.  ``quotes`` may hold
+    yen prices of other bases from the historical feed; they count inverted.
+    """
+    priced_in_yen = (F.col("feed") == "historical") & (F.col("currency") == "JPY") & (F.col("base") != "JPY")
+    inverted = quotes.where(priced_in_yen & is_valid_quote(F.col("value"))).select(
+        "quote_date", F.lit("JPY").alias("base"), F.col("base").alias("currency"), (1 / F.col("value")).alias("value"), "feed", "fetched_at")
+    means = fx_average_with_fallback(quotes.select(*inverted.columns).unionByName(inverted)).withColumnRenamed("feed", "source")
+    ends = month_end_rates(quotes).select("currency", "month_start", "rate", F.lit("snapshot_eur").alias("source"))
+    both = means.withColumn("_order", F.lit(0)).unionByName(ends.withColumn("_order", F.lit(1)))
+    best = F.min_by(F.struct(F.col("rate").alias("jpy_rate"), "source"), "_order").alias("r")
+    fiat = both.where(~F.col("currency").isin(STABLECOINS + PRICED_COINS)).groupBy(*FX_KEY).agg(best)
+    fiat = stored(fiat.select(F.col("currency").alias("symbol"), "month_start", "r.*"), "fiat-rates")
+    usd = fiat.where("symbol = 'USD'").select("month_start", F.col("jpy_rate").alias("_usd"))
+    pegged = usd.select(F.explode(F.array(*map(F.lit, STABLECOINS))).alias("symbol"), "month_start", F.col("_usd").alias("jpy_rate"),
+                        F.lit("peg-USD").alias("source"))
+    coins = crypto_monthly_average(ticks.where(F.col("symbol").isin(PRICED_COINS))).join(usd, "month_start").select(
+        "symbol", "month_start", (F.col("usd_month_avg") * F.col("_usd")).alias("jpy_rate"), F.lit("coin_chart").alias("source"))
+    return fiat.unionByName(pegged).unionByName(coins)
+
+
 def to_rate(c: Column) -> Column:
     """A double rate rounded half up to 8 places as decimal(20,8)."""
     return F.round(c, 8).try_cast(RATE_TYPE)

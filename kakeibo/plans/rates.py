@@ -15,7 +15,7 @@ from kakeibo.operators import rates as R
 from kakeibo.session import stored
 from kakeibo.sources import providers
 from kakeibo.sources.schemas import CRYPTO_RATE_FIELDS, FX_RATE_FIELDS
-from kakeibo.sources.tables import read_optional, read_table, write_ledger_by_month
+from kakeibo.sources.tables import empty_table, read_optional, read_table, write_ledger_by_month
 
 # The 2025 backfill grid: currencies and inclusive month range.
 BACKFILL_CURRENCIES = ["USD", "EUR", "GBP", "IDR", "EGP", "AED", "TWD"]
@@ -167,6 +167,24 @@ def rate_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.rate_drift_check(fx, quotes)
 
 
+def rebuild_rates_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole monthly rate history from the landed provider replies alone."""
+    (responses,) = _t(spark, tables_dir, "provider_responses")
+    return R.rebuilt_rates(providers.land_fx_quotes(responses, "fetched_at"), providers.land_crypto_ticks(responses))
+
+
+def run_rebuild_rates(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Write the rate tables rebuilt from replies to ``out_dir``; return the replies that gave nothing, with reasons."""
+    (responses,) = _t(spark, tables_dir, "provider_responses")
+    rebuilt = stored(rebuild_rates_from_responses(spark, tables_dir), "rebuilt-rates").withColumn("rate", R.to_rate(F.col("jpy_rate")))
+    fiat = rebuilt.where((F.col("source") != "coin_chart") & F.col("rate").isNotNull())
+    fiat.select(F.col("symbol").alias("currency"), "month_start", F.col("rate").alias("rate_month_avg"), F.col("rate").alias("rate_ttm"),
+                "source").write.mode("overwrite").parquet(f"{out_dir}/fx_rates")
+    R.upsert_crypto_rates(empty_table(spark, "crypto_rates"), providers.land_crypto_ticks(responses)).write.mode(
+        "overwrite").parquet(f"{out_dir}/crypto_rates")
+    return providers.unusable_replies(responses)
+
+
 # --- the monthly sync ------------------------------------------------------------
 
 def sync_rates(fx_rates: DataFrame, crypto_rates: DataFrame, snapshots: DataFrame, ticks: DataFrame,

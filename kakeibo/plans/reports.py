@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kakeibo.operators import balances, reports
+from kakeibo.operators import balances, gains, reports
 from kakeibo.sources.tables import read_table
 
 REPORT_MONTH = "2025-07"
@@ -92,3 +92,12 @@ def account_balances_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def match_manual_to_imported(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.match_manual_to_imported(read_table(spark, tables_dir, "ledger"))
+
+
+def realised_gains_by_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gains.realised_gains_by_sale(read_table(spark, tables_dir, "ledger"))
+
+
+def realised_gains_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly gains report: proceeds minus cost per year and currency."""
+    return gains.gains_by_year(realised_gains_by_sale(spark, tables_dir))
