@@ -22,10 +22,14 @@ GROUP_PIECES = 50_000
 #: Words, and parts of words, whose ids a worker remembers.
 REMEMBERED = 400_000
 
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_SPACE_RUN = re.compile(r"\s\s")
-#: Parts that byte-level BPE never joins: letters and digits with the space before them, a line end before text, the rest.
-_PARTS = re.compile(r" ?[^\W_]+|\n(?=\S)|(?:(?! ?[^\W_]|\n(?=\S)).)+", re.S)
+#: White space as the tokenizer sees it; Python counts four control characters more.
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BETWEEN_WORDS = re.compile(rf"(?<=[^{_WHITE}]) (?=[^{_WHITE}])")
+_SPACE_RUN = re.compile(rf"[{_WHITE}]{{2}}")
+#: White space other than a plain space that comes right before text stands alone.
+_LONE = rf"(?! )[{_WHITE}](?=[^{_WHITE}])"
+#: Parts that byte-level BPE never joins: letters and digits with the space before them, lone white space, the rest.
+_PARTS = re.compile(rf" ?[^\W_]+|{_LONE}|(?:(?! ?[^\W_]|{_LONE}).)+", re.S)
 
 
 class WordTokenizer:

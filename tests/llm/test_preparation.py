@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from kakeibo.llm import html_blocks, personal_data, zip_archive
 from kakeibo.llm.language import identify_language, primary_language
 from kakeibo.llm.mixing import mix_sources
-from kakeibo.llm.packing import best_fit, pack_documents
+from kakeibo.llm.packing import WordTokenizer, best_fit, pack_documents
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, copy int"
 ENGLISH, GERMAN = "the house and the garden are very old and green ", "das alte haus und der garten sind sehr schön und grün "
@@ -90,6 +91,18 @@ def test_packing_round_trip(spark):
     assert max(filled.values()) <= 256 and len(filled) <= 1.02 * sum(filled.values()) / 256 + 1
 
 
+def test_token_ids_are_the_tokenizers_own():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, words, draw = Tokenizer.from_file(path), WordTokenizer(path), random.Random(5)
+    pieces = [*" " * 12, "\u00a0", "\u3000", "\t", "\r\n", "\n", "\n\n", "\u2028", "\x85", "\x1c", "\x0b", "\u200b", "the", "World", "é", "e\u0301", "日本", "9", "²",
+              "12", "_", "-", "...", "'s", "'", "don't", "(", "😀", "ß", "א", "<|", "|>"]
+    for _ in range(50_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 12)))
+        assert words.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>"</p>"</script></head><body>
 <header><a href="/">Site name</a></header><nav><ul><li><a href=/a>Home<li><a href=/b>News</ul></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>
