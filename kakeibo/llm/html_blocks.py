@@ -21,16 +21,51 @@ BLOCK_TAGS = frozenset(
     "td th caption form fieldset legend label button select option blockquote pre figure figcaption address hr details summary title head".split()
 )
 #: Elements whose content is never text.
-SILENT_TAGS = "script|style|noscript|template|svg|textarea|iframe|title"
+SILENT_TAGS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in "script style noscript template svg textarea iframe title".split()}
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 96, 32, 20
+#: Log-odds above which a block stays: a doubtful one does less harm than a gap in the article.
+KEEP_ODDS = -1.0
 
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S | re.I
-)
+_MARKUP = re.compile(r"<(?:!--|[!?]|/?([a-z][a-z0-9:-]*))", re.I)
+#: A tag's end, or an attribute value in quotes; quotes elsewhere in a tag are plain characters.
+_END_OR_VALUE = re.compile(r">|=\s*([\"'])")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _ALSO_CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 
 
+def markup(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Start, end, whether it closes, name and attributes of every tag; comments and silent elements have no name.
+
+    Each character is read a bounded number of times, whatever is left
+    unclosed: a ``<`` without any ``>`` after it is text, and once a quoted
+    value hides the rest of the page, quotes no longer hide a tag's end.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while (found := _MARKUP.search(page, at)) and (found.start() < last or found[0] == "<!--"):
+        start, name = found.start(), (found[1] or "").lower()
+        if found[0] == "<!--":
+            end = page.find("-->", found.end())
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, False, "", ""
+            continue
+        at = found.end()
+        while quotes and name:
+            stop = _END_OR_VALUE.search(page, at)
+            if stop and stop[0] == ">":
+                at = stop.end()
+                break
+            at = page.find(stop[1], stop.end()) + 1 if stop else 0
+            quotes = at > 0
+        if not (quotes and name):
+            at = page.find(">", found.end()) + 1
+        rest = page[found.end() : at - 1]
+        closes = page[start + 1] == "/"
+        if name in SILENT_TAGS and not closes:
+            end = SILENT_TAGS[name].search(page, at)
+            at, name = end.end() if end else len(page), ""
+        yield start, at, closes, name, rest
+
+
 def page_blocks(page: str) -> list[tuple[list[str], str, float]]:
     """The leaf blocks of a page in order: tag path (``tag.class-words``), text, and the share of it in links.
 
@@ -52,12 +87,11 @@ def page_blocks(page: str) -> list[tuple[list[str], str, float]]:
         text.clear()
         linked = 0
 
-    for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            text.append(page[at : token.start()])
-            linked += in_link * (token.start() - at)
-        at = token.end()
-        ends, tag, rest = token[2], (token[3] or "").lower(), token[4]
+    for start, end, ends, tag, rest in markup(page):
+        if start > at:
+            text.append(page[at:start])
+            linked += in_link * (start - at)
+        at = end
         if tag == "a":
             in_link = not ends
         elif tag == "br":
@@ -189,7 +223,7 @@ def drawn_pages(count: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 @lru_cache(maxsize=1)
-def trained_labeller(pages: int = 2500, rounds: int = 700) -> BlockLabeller:
+def trained_labeller(pages: int = 4000, rounds: int = 1200) -> BlockLabeller:
     return BlockLabeller().fit(drawn_pages(pages, 4), rounds)
 
 
@@ -217,7 +251,7 @@ def main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url"
                     x, sizes, _ = padded([(block_features(found[i]), np.zeros(len(found[i]))) for i in own])
                     odds = model.label(x, sizes)
                     for column, i in enumerate(own):
-                        texts[i] = "\n".join(text for (_, text, _), o in zip(found[i], odds[:, column]) if o > 0)
+                        texts[i] = "\n".join(text for (_, text, _), o in zip(found[i], odds[:, column]) if o > KEEP_ODDS)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"]
                 )

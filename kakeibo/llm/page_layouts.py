@@ -6,6 +6,8 @@ import random
 
 #: Containers of the article itself, from the outside in; ``tag.class-words``.
 ARTICLE = """article
+article
+article
 main article
 main
 div.content
@@ -17,7 +19,10 @@ div.article-body
 section.story
 article div.text
 div.page main div.body
-td.content""".split("\n")
+td.content
+div.story
+div.article
+section""".split("\n")
 
 #: What an article is made of.
 ARTICLE_PARTS = "h1 h2 h3 p p p p p p ul.li ol.li blockquote pre div table.td figure.figcaption".split()
@@ -74,7 +79,7 @@ WITHIN = [x for x in OTHER if x.startswith(("aside", "div.ad", "div.sp", "div.pr
 
 
 def _block(draw: random.Random, path: list[str], words: str, about: list[str], linked: float) -> tuple:
-    own = [draw.choice(words.split()) if draw.random() < 0.4 else draw.choice(about) for _ in range(draw.choice((2, 4, 8, 15, 40)))]
+    own = [draw.choice(words.split()) if draw.random() < 0.4 else draw.choice(about) for _ in range(draw.choice((1, 2, 4, 8, 15, 40)))]
     return path, " ".join(own), linked
 
 
@@ -96,7 +101,9 @@ def drawn_page(draw: random.Random) -> tuple[list[tuple], list[int]]:
         other(shell, list(OTHER))
     if draw.random() < 0.97:
         home = shell + draw.choice(ARTICLE).split()
-        for i in range(draw.choice((1, 2, 3, 5, 9, 16))):
+        if draw.random() < 0.25:  # many pages name their container in their own way, or have none
+            home = shell + draw.choice(([], ["div"], ["div", "div"], ["div." + "".join(draw.choices("abcdefghilmnoprstuvw", k=draw.randint(2, 8)))]))
+        for i in range(draw.choice((1, 2, 3, 5, 9, 16, 40))):
             part = "h1" if i == 0 and draw.random() < 0.7 else draw.choice(ARTICLE_PARTS)
             blocks.append(_block(draw, home + part.split("."), " ".join(about), about, draw.choice((0.0, 0.0, 0.1, 0.6))))
             labels.append(1)
