@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import struct
 import zipfile
 from collections.abc import Iterator
@@ -13,7 +14,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kakeibo.llm.storage import saved
@@ -40,6 +41,16 @@ def _record(page: int | None, url: str | None, payload: bytes, original: int | N
     return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n", 4, mtime=0)
 
 
+def _shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI for workers outside the JVM: on Spark's default file system, with the usual name for S3."""
+    if "://" not in path and not path.startswith("file:"):
+        default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        path = path if default.startswith("file:") else default.rstrip("/") + path
+    uri = re.sub(r"^s3[an]://", "s3://", path)
+    fs.FileSystem.from_uri(uri)  # fails here, before any work, if workers could not reach it
+    return uri
+
+
 def write_archives(pages: DataFrame, out_dir: str) -> DataFrame:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as packages under ``out_dir`` and return their paths.
 
@@ -49,6 +60,7 @@ def write_archives(pages: DataFrame, out_dir: str) -> DataFrame:
     that repeat that largest id, are stored in full.  ``out_dir`` is a path or
     URI that every worker can reach.  An empty table writes no package.
     """
+    out_dir = _shared_uri(pages.sparkSession, out_dir)
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     keyed = pages.select(F.col("page_id").cast("bigint"), "url", "html", F.when(F.octet_length(payload) >= REVISIT_BYTES, F.unhex(F.sha1(payload))).alias("digest"))
     repeated = keyed.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("newest"), F.count("*").alias("n")).where("n > 1")
@@ -149,4 +161,5 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, schema=types)
 
     schema = "page_id bigint, url string, record_type string, refers_to bigint, payload binary, payload_bytes bigint, payload_digest string"
-    return packages.repartition("path").mapInArrow(read, schema)
+    # One task for each package, as the paths alone are too small for Spark to spread them.
+    return packages.repartition(max(1, packages.count())).mapInArrow(read, schema)
