@@ -19,9 +19,11 @@ KINDS = ("email", "ip", "card", "phone", "iban", "id")
 LABELS = ("O", *(f"{place}-{kind}" for kind in KINDS for place in "BI"))
 FEATURES = 1 << 12
 
+#: What may stand before and after the @ of an e-mail address.
+_NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -48,10 +50,21 @@ def _valid(kind: str, found: str) -> bool:
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+def email_spans(text: str) -> Iterator[tuple[str, int, int]]:
+    """E-mail addresses, found outwards from each @, so that long runs of letters are read once."""
+    end = after = 0
+    while (at := text.find("@", after)) >= 0:
+        start = max((m.end() for m in _NOT_LOCAL.finditer(text, max(end, after), at)), default=max(end, after))
+        after = at + 1
+        if start < at and (domain := _DOMAIN.match(text, after)):
+            end = after = domain.end()
+            yield "email", start, end
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans by the fixed patterns: per kind leftmost and non-overlapping, without those that fail their check."""
-    needs = {"email": "@", "phone": "+", "ip": ".", "card": ""}
-    return [(k, *m.span()) for k, p in _PATTERNS.items() if needs[k] in text for m in p.finditer(text) if _valid(k, m[0])]
+    needs = {"phone": "+", "ip": ".", "card": ""}
+    return [*email_spans(text)] + [(k, *m.span()) for k, p in _PATTERNS.items() if needs[k] in text for m in p.finditer(text) if _valid(k, m[0])]
 
 
 def telling_runs(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
