@@ -12,6 +12,8 @@ from kakeibo.llm.textbytes import text_blocks
 
 #: Hashed letter triples of the text model.
 SLOTS = 1 << 15
+#: Numbers (triples × languages) that scoring looks up at once.
+SCORES_HELD = 1 << 22
 #: A letter is in three triples, so a triple counts for a third of its evidence.
 TRIPLE_WEIGHT = 1 / 3
 #: Pseudo-counts by which a host leans on its domain, a domain on its suffix, and a suffix on the whole corpus.
@@ -73,10 +75,13 @@ class TextModel:
             slots = letter_triples(data)
             for back in (1, 2):  # triples that reach into the next text
                 slots[np.maximum(offsets[1:] - back, offsets[:-1])[offsets[:-1] < offsets[1:]]] = 0
-            filled = np.flatnonzero(offsets[:-1] < offsets[1:])
-            if len(filled):
-                scores[first + filled] = np.add.reduceat(self.table[slots], offsets[filled], axis=0, dtype=np.float64)
-                sizes[first + filled] = np.add.reduceat(slots > 0, offsets[filled], dtype=np.int64)
+            step = max(1, SCORES_HELD // len(self.languages))
+            for at in range(0, len(slots), step):  # a long text is scored part by part
+                part = slots[at : at + step]
+                places = np.clip(offsets - at, 0, len(part))
+                filled = np.flatnonzero(places[:-1] < places[1:])
+                scores[first + filled] += np.add.reduceat(self.table[part], places[filled], axis=0, dtype=np.float64)
+                sizes[first + filled] += np.add.reduceat(part > 0, places[filled], dtype=np.int64)
         return scores, sizes
 
 
@@ -90,8 +95,8 @@ def primary_language(tag: Column) -> Column:
     return F.coalesce(F.try_element_at(short, first), first)
 
 
-def train_text_model(docs: DataFrame, text_col: str, label: Column, rows: int) -> TextModel:
-    """Fit the text model on ``rows`` different labelled texts at most, chosen by hash.
+def train_text_model(docs: DataFrame, text_col: str, label: Column, rows: int, chars: int) -> TextModel:
+    """Fit the text model on the first ``chars`` of ``rows`` different labelled texts at most, chosen by hash.
 
     The languages take turns, so a rare one is there with as many texts as a
     common one, or with all it has.  Only hashes are compared to choose them: the
@@ -102,7 +107,8 @@ def train_text_model(docs: DataFrame, text_col: str, label: Column, rows: int) -
     chosen = labelled.groupBy("label", F.pmod("hash", F.lit(rows)).alias("slot")).agg(F.min("hash").alias("hash"))
     chosen = chosen.withColumn("turn", F.row_number().over(Window.partitionBy("label").orderBy("hash")))
     chosen = chosen.orderBy("turn", "hash", "label").limit(rows).select("label", "hash")
-    sample = labelled.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.first("text").alias("text")).collect()
+    sample = labelled.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(
+        F.first(F.substring("text", 1, chars)).alias("text")).collect()
     return TextModel([r["text"] for r in sample], [r["label"] for r in sample])
 
 
@@ -129,14 +135,16 @@ def identify_language(
     declared: Column | None = None,
     host: Column | None = None,
     training_rows: int = 4000,
+    training_chars: int = 20_000,
     least_confidence: float = 0.5,
 ) -> DataFrame:
     """Add ``language``, ``language_confidence`` and ``language_accepted`` to every row of ``docs``.
 
     Three kinds of evidence are multiplied by Bayes' rule:
 
-    - the text: a model of hashed letter triples, fitted on ``training_rows``
-      texts at most, dealt evenly over all declared languages;
+    - the text: a model of hashed letter triples, fitted on the first
+      ``training_chars`` of ``training_rows`` texts at most, dealt evenly over
+      all declared languages, and applied to whole texts;
     - ``declared``, the language that the markup or metadata names: how often
       texts of each language are declared so, counted over all rows;
     - ``host``, a host name or any other source name: the languages of the
@@ -153,7 +161,7 @@ def identify_language(
     added = ["language", "language_confidence", "language_accepted"]
     named = primary_language(declared) if declared is not None else F.lit(None).cast("string")
     place = F.lower(F.trim(host)) if host is not None else F.lit(None).cast("string")
-    model = train_text_model(docs, text_col, F.nullif(named, F.lit("")), training_rows)
+    model = train_text_model(docs, text_col, F.nullif(named, F.lit("")), training_rows, training_chars)
     if not model.languages:
         plain = docs.drop(*(c for c in added if c != text_col))
         letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))

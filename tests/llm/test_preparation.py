@@ -5,14 +5,17 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kakeibo.llm import html_blocks, personal_data, zip_archive
+from kakeibo.llm import html_blocks, language, personal_data, zip_archive
 from kakeibo.llm.language import identify_language, primary_language
 from kakeibo.llm.mixing import mix_sources
 from kakeibo.llm.packing import WordTokenizer, best_fit, pack_documents
@@ -117,6 +120,34 @@ def test_page_text(spark):
     assert found[2].text == found[3].text == "" and found[None].text == "only this text here"
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p title=Bob's>First</p><p>It is second</p>", ["First", "It is second"]),
+    ('<p title="5" tall">x</p>', ["x"]),
+    ("<p class='a>b'>t</p>", ["t"]),
+    ('<p a="x>y</p><p>z</p>', ["y", "z"]),
+    ("a < b <b>c</b> <i", ["a < b c <i"]),
+    ("x<!-- y", ["x"]),
+])
+def test_tags_are_read_as_browsers_do(page, texts):
+    assert [text for _, text, _ in html_blocks.page_blocks(page)] == texts
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a b="', "<a b=\"'>", "<script ", "<!-- ", "</", "= ", '<a b=">" c=\''])
+def test_broken_markup_takes_no_longer_than_its_length(part):
+    began = time.process_time()
+    html_blocks.page_blocks(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 5  # a rescan per tag would take minutes
+
+
+@pytest.mark.parametrize("around", ['<div id="story">{}</div>', "{}", '<div class="zq-main9">{}</div>', "<div><div>{}</div></div>"])
+def test_articles_in_unknown_containers(spark, around):
+    article = "<h1>Harbour plan</h1>" + "<p>The council met on Monday and agreed on a plan for the old harbour, closed for years.</p>" * 3
+    page = ('<html><body><nav><ul><li><a href="/">Home</a><li><a href="/n">News</a></ul></nav>' + around.format(article)
+            + '<div class="comments"><p>Great news, thanks for posting</p></div><footer>&copy; Harbour Press</footer></body></html>')
+    (found,) = html_blocks.main_text(spark.createDataFrame([(1, "u", page)], "page_id bigint, url string, html string")).collect()
+    assert found.text.split("\n")[0] == "Harbour plan" and found.text.count("\n") == 3 and "posting" not in found.text
+
+
 def test_block_labels_hold_on_unseen_layouts():
     features, sizes, labels = html_blocks.padded(html_blocks.drawn_pages(300, 77))
     real = np.arange(len(features))[:, None] < sizes
@@ -171,3 +202,27 @@ def test_personal_data(spark, text, kinds):
     found = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found[1].spans == ",".join(kinds)
     assert found[2].spans == found[3].spans == "" and found[2].base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_patterns_match_plain_expressions_and_stay_fast():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    draw = random.Random(4)
+    for _ in range(20_000):  # made-up strings that are nearly addresses
+        text = "".join(draw.choices(["a", "b-", ".", "@", "_", " ", "é", "1", "25", ".7", "x@y.z", "1.2.3"], k=draw.randint(0, 14)))
+        want = [("email", *m.span()) for m in email.finditer(text)]
+        want += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        assert [s for s in personal_data.pattern_spans(text) if s[0] in ("email", "ip")] == want, text
+    began = time.process_time()
+    for long in ("9" * 1_000_000, "x" * 1_000_000, "1." * 500_000, "a@" * 500_000):
+        personal_data.pattern_spans(long)
+    assert time.process_time() - began < 10
+
+
+def test_long_texts_are_scored_part_by_part(spark, monkeypatch):
+    texts = [ENGLISH * 50, GERMAN * 50, "", "a", ENGLISH]
+    model = language.TextModel([ENGLISH * 5, GERMAN * 5], ["en", "de"])
+    whole, sizes = model.score(pa.array(texts))
+    monkeypatch.setattr(language, "SCORES_HELD", 14)
+    parts, part_sizes = model.score(pa.array(texts))
+    assert np.allclose(whole, parts) and (sizes == part_sizes).all()
