@@ -20,7 +20,7 @@ from kakeibo.llm.storage import saved
 #: Pieces that one task packs together; more would hardly fill sequences better.
 GROUP_PIECES = 50_000
 #: Words, and parts of words, whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 #: White space as the tokenizer sees it; Python counts four control characters more.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
