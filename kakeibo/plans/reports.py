@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kakeibo.operators import balances, gains, reports
+from kakeibo.operators import balances, categories, gains, reports
 from kakeibo.sources.tables import read_table
 
 REPORT_MONTH = "2025-07"
@@ -94,6 +94,10 @@ def match_manual_to_imported(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances.match_manual_to_imported(read_table(spark, tables_dir, "ledger"))
 
 
+def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return categories.suggest_categories(read_table(spark, tables_dir, "ledger"))
+
+
 def realised_gains_by_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gains.realised_gains_by_sale(read_table(spark, tables_dir, "ledger"))
 
