@@ -119,16 +119,22 @@ def match_manual_to_imported(ledger: DataFrame, days: int = MATCH_DAYS) -> DataF
     """Manual rows that an import probably booked again: the nearest imported row and the number of all candidates.
 
     Candidates agree in account, flow, currency and amount and lie at most
-    ``days`` apart.  Imported rows are first reduced to a count and a smallest
-    id per day, so equal rows of a busy account are never paired one by one.
+    ``days`` apart.  Both sides are first reduced to one row per day, imported
+    rows with a count and a smallest id, so equal rows of a busy account are
+    never paired one by one.  They meet in spans of ``2 * days + 1`` calendar
+    days: an imported day lies in one span, the days around a manual one in two
+    at most, so little is repeated to find the neighbours.
     """
+    span = lambda day: F.floor(F.unix_date(day) / (2 * days + 1))
     dated = ledger.select("id", "source", "trade_date", *MATCH_KEY).where(F.col("trade_date").isNotNull())
-    per_day = dated.where("source = 'csv'").groupBy(*MATCH_KEY, "trade_date").agg(
-        F.min("id").alias("csv_id"), F.count(F.lit(1)).alias("n"))
-    # Each day answers for the manual dates around it.
-    around = per_day.withColumn("days", F.explode(F.sequence(F.lit(-days), F.lit(days)))).withColumn(
-        "trade_date", F.date_sub("trade_date", F.col("days")))
+    manual = dated.where("source = 'manual'")
+    imported = dated.where("source = 'csv'").groupBy(*MATCH_KEY, F.col("trade_date").alias("csv_date")).agg(
+        F.min("id").alias("csv_id"), F.count(F.lit(1)).alias("n")).withColumn("span", span(F.col("csv_date")))
+    first, last = (span(F.date_add("trade_date", at)) for at in (-days, days))
+    asked = manual.select(*MATCH_KEY, "trade_date").distinct().withColumn("span", F.explode(F.sequence(first, last)))
+    apart = F.date_diff("csv_date", "trade_date")
+    met = asked.join(imported, [*MATCH_KEY, "span"]).withColumn("days", apart).where(F.abs("days") <= days)
     nearest = F.min_by(F.struct("csv_id", "days"), F.struct(F.abs("days"), "csv_id"))
-    found = around.groupBy(*MATCH_KEY, "trade_date").agg(nearest.alias("best"), F.sum("n").alias("candidates"))
-    return dated.where("source = 'manual'").join(found, [*MATCH_KEY, "trade_date"]).select(
+    found = met.groupBy(*MATCH_KEY, "trade_date").agg(nearest.alias("best"), F.sum("n").alias("candidates"))
+    return manual.join(found, [*MATCH_KEY, "trade_date"]).select(
         F.col("id").alias("manual_id"), "best.csv_id", "best.days", "candidates")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import ROUND_HALF_UP, localcontext
 
 from conftest import D, d, frame, ledger_row
@@ -68,6 +69,19 @@ def test_nearest_import_of_a_manual_entry(spark):
     assert sorted(map(tuple, B.match_manual_to_imported(ledger).collect())) == [(1, 2, 2, 3), (7, 5, -2, 1)]
 
 
+def test_matching_repeats_no_imported_rows(spark):
+    days = [dt.date(1969, 12, 20) + dt.timedelta(i) for i in range(30)]
+    row = lambda i, day, source: dict(ledger_row(i, str(day), "A", "OUT", 5, None), source=source)
+    ledger = frame(spark, "ledger", [row(i, x, "manual") for i, x in enumerate(days)] + [row(100 + i, x, "csv") for i, x in enumerate(days) if i % 5 == 0])
+    found = B.match_manual_to_imported(ledger)
+    near = {i: [j for j in range(0, 30, 5) if abs(i - j) <= 3] for i in range(30)}
+    best = {i: min(js, key=lambda j: (abs(i - j), j)) for i, js in near.items() if js}
+    assert sorted(map(tuple, found.collect())) == [(i, 100 + j, j - i, len(near[i])) for i, j in best.items()]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    expanded = [part.split("Filter", 1)[1].splitlines()[0] for part in plan.split("Generate explode")[1:]]
+    assert expanded and all("= manual" in rows for rows in expanded)
+
+
 def test_rates_of_all_currencies(spark, scratch):
     rows = [("USD", "2025-01-01", 150), ("usd", "2025-01-01", 151), ("Eur", "2025-12-01", 160), ("GBP", "2024-12-01", 1)]
     fx = frame(spark, "fx_rates", [dict(currency=c, month_start=d(m), rate_month_avg=D(r)) for c, m, r in rows])
