@@ -9,13 +9,14 @@ import re
 import time
 import zlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kakeibo.llm import html_blocks, language, personal_data, zip_archive
+from kakeibo.llm import html_blocks, language, packing, personal_data, zip_archive
 from kakeibo.llm.language import identify_language, primary_language
 from kakeibo.llm.mixing import mix_sources
 from kakeibo.llm.packing import WordTokenizer, best_fit, pack_documents
@@ -106,6 +107,27 @@ def test_token_ids_are_the_tokenizers_own():
         assert words.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_encoded_many_at_a_time_and_once():
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words.tokenizer = Mock(wraps=words.tokenizer)
+    text = " ".join(a + b + c for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzaeio")  # 1,000 made-up words
+    first = words.ids(text).tolist()
+    assert len(words.tokenizer.mock_calls) <= 20
+    words.tokenizer.reset_mock()
+    assert words.ids(text).tolist() == first and not words.tokenizer.mock_calls
+
+
+def test_forgotten_words_get_the_same_ids(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    monkeypatch.setattr(packing, "REMEMBERED", 5)
+    plain, words = Tokenizer.from_file(path), WordTokenizer(path)
+    texts = ["'s it's l'été\n's", "", "a\0b  c", "    def f():\n        return 'd'\n  ", "<|endoftext|> x", "it's again", " "]
+    for _ in range(2):
+        assert [ids.tolist() for ids in words.ids_of_all(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 PAGE = """<!DOCTYPE html><html><head><title>t</title><style>p{}</style><script>"</p>"</script></head><body>
 <header><a href="/">Site name</a></header><nav><ul><li><a href=/a>Home<li><a href=/b>News</ul></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>First <b>bold</b>
